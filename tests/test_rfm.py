@@ -1,0 +1,12 @@
+from cadence.plans import rfm
+from tests.oracle import assert_same
+
+
+def test_currency_sales_matches_sql(spark, medium_dir):
+    assert assert_same(rfm.currency_sales(spark, medium_dir), medium_dir,
+                       rfm.CURRENCY_SALES_SQL) > 0
+
+
+def test_rfm_values_matches_sql(spark, medium_dir, odd_dir):
+    for d in (medium_dir, odd_dir):
+        assert assert_same(rfm.rfm_values(spark, d), d, rfm.RFM_VALUES_SQL) > 0
