@@ -2,7 +2,7 @@
 
 import pytest
 
-from cadence.plans import features, quality, rfm
+from cadence.plans import features, quality, rfm, rules
 from tests.oracle import assert_same
 
 CASES = [
@@ -29,6 +29,15 @@ CASES = [
     ("churn_labels", features.churn_labels, features.CHURN_LABELS_SQL),
     ("churn_rate", features.churn_rate, features.CHURN_RATE_SQL),
     ("churn_training_set", features.churn_training_set, features.CHURN_TRAINING_SET_SQL),
+    ("seasonal_baskets", rules.seasonal_baskets, rules.SEASONAL_BASKETS_SQL),
+    ("basket_stats", rules.basket_stats, rules.BASKET_STATS_SQL),
+    ("frequent_itemsets", rules.frequent_itemsets, rules.FREQUENT_ITEMSETS_SQL),
+    ("seasonal_rules_job", rules.seasonal_rules, rules.SEASONAL_RULES_SQL),
+    ("rule_metrics", rules.rule_metrics, rules.RULE_METRICS_SQL),
+    ("top_rules", rules.top_rules, rules.TOP_RULES_SQL),
+    ("rule_edges", rules.rule_edges, rules.RULE_EDGES_SQL),
+    ("seasonal_rule_summary", rules.seasonal_rule_summary, rules.SEASONAL_RULE_SUMMARY_SQL),
+    ("item_correlation", rules.item_correlation, rules.ITEM_CORRELATION_SQL),
 ]
 
 
