@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.operators import joins, segmentation as seg
 from cadence.sources.warehouse import Warehouse
@@ -40,3 +41,59 @@ SELECT customer_key,
        CAST(coalesce(sum(amount), 0) AS DOUBLE) AS monetary
 FROM l GROUP BY customer_key
 """
+
+
+def rfm_quintile_scores(spark: SparkSession, base_dir: str,
+                        currency_key: int = DEFAULT_CURRENCY) -> DataFrame:
+    """1-5 scores by quintile and the three-digit RFM code per customer."""
+    return seg.rfm_quintile_scores(rfm_values(spark, base_dir, currency_key))
+
+
+RFM_QUINTILE_SCORES_SQL = "WITH v AS (" + RFM_VALUES_SQL + """),
+q AS (SELECT quantile_cont(CAST(recency AS DOUBLE), [0.2, 0.4, 0.6, 0.8]) AS r,
+             quantile_cont(CAST(frequency AS DOUBLE), [0.2, 0.4, 0.6, 0.8]) AS f,
+             quantile_cont(monetary, [0.2, 0.4, 0.6, 0.8]) AS m FROM v),
+b AS (SELECT customer_key,
+             1 + (recency > r[1])::INT + (recency > r[2])::INT + (recency > r[3])::INT + (recency > r[4])::INT AS rb,
+             1 + (frequency > f[1])::INT + (frequency > f[2])::INT + (frequency > f[3])::INT + (frequency > f[4])::INT AS fb,
+             1 + (monetary > m[1])::INT + (monetary > m[2])::INT + (monetary > m[3])::INT + (monetary > m[4])::INT AS mb
+      FROM v, q)
+SELECT customer_key, 6 - rb AS r_score, fb AS f_score, mb AS m_score,
+       CAST(6 - rb AS VARCHAR) || CAST(fb AS VARCHAR) || CAST(mb AS VARCHAR) AS rfm_code FROM b
+"""
+
+
+def rfm_segmentation_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         currency_key: int = DEFAULT_CURRENCY, k: int = 4,
+                         seed: int = 42) -> DataFrame:
+    """Segment one currency's customers into ``k`` named k-means clusters.
+
+    Writes four tables under ``out_dir`` (default: a new folder under the
+    cluster's checkpoint folder): ``segment_profile``,
+    ``segment_product_preferences``, ``segment_seasonality`` and
+    ``customer_lifecycle``. Returns one row per customer with its values,
+    segment and segment name.
+    """
+    import uuid
+
+    from cadence.session import checkpoint_dir
+    from cadence.sources.sinks import write_table
+
+    out = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/rfm-segments-{uuid.uuid4().hex}"
+    wh = Warehouse(spark, base_dir)
+    lines = joins.currency_sales(wh.sales, currency_key)
+    values = seg.rfm_values(lines)
+    clustered = seg.kmeans_segments(values, k=k, seed=seed)
+    segments = clustered.select("customer_key", "recency", "frequency", "monetary",
+                                "segment").persist()
+    names = seg.segment_names(segments)
+    result = segments.join(F.broadcast(names.select("segment", "segment_name")), "segment") \
+        .select("customer_key", "recency", "frequency", "monetary", "segment", "segment_name")
+    hierarchy = joins.product_hierarchy(wh.products, wh.subcategories, wh.categories)
+    write_table(seg.segment_profile(segments).join(
+        names.select("segment", "segment_name", "action"), "segment"), f"{out}/segment_profile")
+    write_table(seg.segment_product_preferences(lines, segments, hierarchy),
+                f"{out}/segment_product_preferences")
+    write_table(seg.segment_seasonality(lines, segments), f"{out}/segment_seasonality")
+    write_table(seg.customer_lifecycle(lines, segments), f"{out}/customer_lifecycle")
+    return result

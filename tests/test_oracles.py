@@ -19,6 +19,7 @@ CASES = [
     ("customer_activity", quality.customer_activity, quality.CUSTOMER_ACTIVITY_SQL),
     ("currency_sales", rfm.currency_sales, rfm.CURRENCY_SALES_SQL),
     ("rfm_values", rfm.rfm_values, rfm.RFM_VALUES_SQL),
+    ("rfm_quintile_scores", rfm.rfm_quintile_scores, rfm.RFM_QUINTILE_SCORES_SQL),
     ("churn_cutoff", features.churn_cutoff, features.CHURN_CUTOFF_SQL),
     ("static_features", features.static_features, features.STATIC_FEATURES_SQL),
     ("purchase_features", features.purchase_features, features.PURCHASE_FEATURES_SQL),
