@@ -148,3 +148,30 @@ def _attach_total(ranked: DataFrame, totals: DataFrame) -> DataFrame:
 def log_buckets_for(rows: int, per_bucket: int = 1_000_000) -> int:
     """A bucket count that keeps about ``per_bucket`` rows in each window task."""
     return max(8, int(math.ceil(rows / per_bucket)))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
+                num_partitions: int | None = None) -> DataFrame:
+    """1-based rank in a total order over several columns, computed distributedly.
+
+    Rows are range-partitioned on the full order (so even a value shared by
+    many rows is split by the later columns), sorted within partitions and
+    numbered; the numbered rows are checkpointed once so that every later use
+    sees the same partitioning, and the per-partition row counts (one row per
+    partition) become offsets. ``order`` must be a total order.
+    """
+    from cadence.session import cut_lineage
+
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_mid", F.monotonically_increasing_id()))
+    numbered = cut_lineage(numbered)
+    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"),
+                                          F.min("_mid").alias("_first"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", "_first",
+                            F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"))
+    return (numbered.join(F.broadcast(offsets), "_pid")
+            .withColumn(rank_col, F.col("_off") + F.col("_mid") - F.col("_first") + 1)
+            .drop("_pid", "_mid", "_first", "_off"))
