@@ -47,3 +47,25 @@ CASES = [
 def test_query_matches_sql(spark, request, folder, name, query, sql):
     base = request.getfixturevalue(folder)
     assert assert_same(query(spark, base), base, sql, rel=1e-7, abs_=1e-7) > 0
+
+
+EXPLORE_CASES = [
+    ("select_by_correlation", "SELECT_BY_CORRELATION_SQL"),
+    ("select_by_variance", "SELECT_BY_VARIANCE_SQL"),
+    ("select_features", "SELECT_FEATURES_SQL"),
+    ("feature_value_counts", "FEATURE_VALUE_COUNTS_SQL"),
+    ("feature_counts_by_label", "FEATURE_COUNTS_BY_LABEL_SQL"),
+    ("feature_histograms", "FEATURE_HISTOGRAMS_SQL"),
+    ("feature_density", "FEATURE_DENSITY_SQL"),
+    ("feature_box_stats", "FEATURE_BOX_STATS_SQL"),
+    ("feature_correlation_matrix", "FEATURE_CORRELATION_MATRIX_SQL"),
+]
+
+
+@pytest.mark.parametrize("name,sql_name", EXPLORE_CASES, ids=[c[0] for c in EXPLORE_CASES])
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_exploration_matches_sql(spark, request, folder, name, sql_name):
+    from cadence.plans import explore
+    base = request.getfixturevalue(folder)
+    df = getattr(explore, name)(spark, base)
+    assert assert_same(df, base, getattr(explore, sql_name), rel=1e-6, abs_=1e-7) > 0
