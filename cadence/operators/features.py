@@ -265,7 +265,8 @@ def feature_table(dim_customer: DataFrame, fact: DataFrame, cutoff: dt.date) ->
     total amount under their RFM names.
     """
     static = static_features(dim_customer, fact, cutoff)
-    behaviour = behaviour_features(fact, cutoff)
+    # Read twice (tertile cuts, then the join): cached rather than re-aggregated.
+    behaviour = behaviour_features(fact, cutoff).persist()
     scores = rfm_tertile_scores(behaviour)
     encoded = encode_categories(static)
     joined = (encoded.join(behaviour, "customer_key", "inner")

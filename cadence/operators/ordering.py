@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence.sources.warehouse import bounded_broadcast
 
@@ -46,8 +47,13 @@ def running_totals(df: DataFrame, order_col: str, weight_cols: Sequence[str],
 
     Rows are ordered by ``order_col`` (ascending, or descending when asked).
     "Earlier" is strict, so the first row of a group gets 0. ``order_col`` must
-    be numeric, and unique within a group.
+    be numeric, and unique within a group. Weights must be integral.
+
+    Two small tables are materialized through the driver: the bucket bounds
+    (one row per group) and the per-bucket totals (groups × buckets rows);
+    the input is read three times, so callers pass a cached or cheap frame.
     """
+    spark = df.sparkSession
     groups = list(group_cols)
     n_buckets = buckets or _default_buckets(df)
     key = F.col(order_col).cast("double")
@@ -55,32 +61,46 @@ def running_totals(df: DataFrame, order_col: str, weight_cols: Sequence[str],
         key = -key
     keyed = df.withColumn("_key", key)
     grid = [i / n_buckets for i in range(1, n_buckets)]
-    bound_expr = F.percentile_approx("_key", grid, 10_000).alias("_bounds")
+    bound_rows = keyed.groupBy(*groups).agg(
+        F.percentile_approx("_key", grid, 10_000).alias("_bounds")).collect()
+    if len(bound_rows) > MAX_SMALL_ROWS:
+        raise ValueError("too many groups for running_totals; use a window per group")
+    group_schema = [keyed.schema[g] for g in groups]
+    bounds_schema = T.StructType(group_schema + [
+        T.StructField("_bounds", T.ArrayType(T.DoubleType()))])
+    bounds = spark.createDataFrame(
+        [(*[r[g] for g in groups], sorted(set(r["_bounds"] or []))) for r in bound_rows],
+        bounds_schema)
     if groups:
-        bounds = keyed.groupBy(*groups).agg(bound_expr)
-        tagged = keyed.join(bounded_broadcast(bounds, MAX_SMALL_ROWS), groups, "left")
+        tagged = keyed.join(F.broadcast(bounds), groups, "left")
     else:
-        row = keyed.agg(bound_expr).first()
-        values = sorted(set(row["_bounds"] or [])) if row else []
-        tagged = keyed.withColumn("_bounds", F.array(*[F.lit(v) for v in values])
-                                  if values else F.array().cast("array<double>"))
+        values = sorted(set(bound_rows[0]["_bounds"] or [])) if bound_rows else []
+        tagged = keyed.withColumn(
+            "_bounds", F.array(*[F.lit(float(v)) for v in values]) if values
+            else F.array().cast("array<double>"))
     tagged = tagged.withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))
     ).drop("_bounds")
 
     per_bucket = tagged.groupBy(*groups, "_bucket").agg(
-        *[F.sum(F.col(w)).alias(f"_tot_{w}") for w in weight_cols])
-    earlier_buckets = (Window.partitionBy(*groups).orderBy("_bucket")
-                       .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_bucket.select(
-        *groups, "_bucket",
-        *[F.coalesce(F.sum(f"_tot_{w}").over(earlier_buckets), F.lit(0)).alias(f"_off_{w}")
-          for w in weight_cols])
+        *[F.sum(F.col(w)).alias(f"_tot_{w}") for w in weight_cols]).collect()
+    per_bucket.sort(key=lambda r: (tuple(_sortable(r[g]) for g in groups), r["_bucket"]))
+    offset_rows, running, current = [], {}, None
+    for r in per_bucket:
+        gkey = tuple(r[g] for g in groups)
+        if gkey != current:
+            current, running = gkey, {w: 0 for w in weight_cols}
+        offset_rows.append((*gkey, r["_bucket"], *[running[w] for w in weight_cols]))
+        for w in weight_cols:
+            running[w] += r[f"_tot_{w}"] or 0
+    offsets_schema = T.StructType(group_schema + [T.StructField("_bucket", T.IntegerType())] + [
+        T.StructField(f"_off_{w}", T.LongType()) for w in weight_cols])
+    offsets = spark.createDataFrame(offset_rows, offsets_schema)
 
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     earlier_rows = (Window.partitionBy(*groups, "_bucket").orderBy(order)
                     .rowsBetween(Window.unboundedPreceding, -1))
-    out = tagged.join(bounded_broadcast(offsets, MAX_SMALL_ROWS), [*groups, "_bucket"])
+    out = tagged.join(F.broadcast(offsets), [*groups, "_bucket"])
     for w in weight_cols:
         out = out.withColumn(
             f"{prefix}{w}",
@@ -88,6 +108,10 @@ def running_totals(df: DataFrame, order_col: str, weight_cols: Sequence[str],
     return out.drop("_key", "_bucket", *[f"_off_{w}" for w in weight_cols])
 
 
+def _sortable(v):
+    return (v is None, v)
+
+
 def with_position(df: DataFrame, order_col: str, group_cols: Sequence[str] = (),
                   position_col: str = "position", buckets: int | None = None) -> DataFrame:
     """Add the 0-based position of each row in ``order_col`` order (per group)."""
@@ -114,9 +138,12 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
     the sorted non-null values (repeats counted), interpolating between the
     two neighbouring ranks. Returns one row per group with ``n`` and one column
     per name; a group without values is absent.
+
+    The (value, count) histogram is cached for the three passes of the
+    running count; it holds one row per distinct value, never the raw rows.
     """
     groups = list(group_cols)
-    hist = value_histogram(df, value, groups)
+    hist = value_histogram(df, value, groups).persist()
     ranked = running_totals(hist, "value", ["rows"], groups, buckets=buckets)
     totals = hist.groupBy(*groups).agg(F.sum("rows").alias("n"))
     if groups:
