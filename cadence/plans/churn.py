@@ -36,7 +36,7 @@ def training_rows(spark: SparkSession, base_dir: str):
 
 def _split(spark: SparkSession, base_dir: str) -> DataFrame:
     training, _ = training_rows(spark, base_dir)
-    return ml.ordered_split(training)
+    return cut_lineage(ml.ordered_split(training))
 
 
 def ordered_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def run_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     out = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/churn-{uuid.uuid4().hex}"
     wh = Warehouse(spark, base_dir)
     training, cutoff = training_rows(spark, base_dir)
-    split = ml.ordered_split(training)
+    split = cut_lineage(ml.ordered_split(training))
     design = ml.prepare(split, fe.FEATURE_COLUMNS)
     fitted = ml.fit_candidates(design)
 
