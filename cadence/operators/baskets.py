@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import SEASONS, season_of_month
+from cadence.session import cut_lineage
 from cadence.sources.warehouse import bounded_broadcast
 
 MIN_SUPPORT = 0.02
@@ -73,8 +74,9 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT,
     float rounding cannot drop a set sitting exactly on it; every set is then
     checked exactly against its own season's basket count.
     """
-    sizes = _season_sizes(baskets)
-    size_rows = sizes.collect()
+    size_rows = _season_sizes(baskets).collect()
+    sizes = baskets.sparkSession.createDataFrame(
+        [(r["season"], r["n"]) for r in size_rows], "season string, n long")
     if not size_rows:
         schema = "season string, items array<string>, size int, support double, count long"
         return baskets.sparkSession.createDataFrame([], schema)
@@ -92,11 +94,14 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT,
         F.array_sort(F.transform(
             "items", lambda x: F.substring_index(x, _TAG, -1))).alias("items"),
         F.col("freq").alias("count"))
-    return (decoded.join(F.broadcast(sizes), "season")
-            .withColumn("support", F.col("count") / F.col("n"))
-            .where(F.col("support") >= min_support)
-            .select("season", "items", F.size("items").cast("int").alias("size"),
-                    "support", F.col("count").cast("long").alias("count")))
+    result = (decoded.join(F.broadcast(sizes), "season")
+              .withColumn("support", F.col("count") / F.col("n"))
+              .where(F.col("support") >= min_support)
+              .select("season", "items", F.size("items").cast("int").alias("size"),
+                      "support", F.col("count").cast("long").alias("count")))
+    # The miner's output is an uncached lineage; keep one reliable copy so
+    # that rule generation and reports do not mine again.
+    return cut_lineage(result)
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE
@@ -208,7 +213,10 @@ def item_correlation(baskets: DataFrame, lines: DataFrame, top: int = 20,
                .withColumn("n_x", F.coalesce("n_x", F.lit(0))))
     w = Window.partitionBy("season").orderBy(F.col("n_x").desc(), F.col("item").asc())
     ranked = counted.withColumn("idx", F.row_number().over(w) - 1).where(F.col("idx") < top)
-    ranked = bounded_broadcast(ranked, 100_000)
+    # At most ``top`` rows per season: read once and reused by three joins.
+    ranked = F.broadcast(baskets.sparkSession.createDataFrame(
+        [(r["season"], r["item"], r["n_x"], r["idx"]) for r in ranked.collect()],
+        "season string, item string, n_x long, idx int"))
     masks = (baskets.select("season", "order_id", F.explode("items").alias("item"))
              .join(ranked.select("season", "item", "idx"), ["season", "item"])
              .groupBy("season", "order_id")

@@ -244,15 +244,22 @@ def category_codes(static: DataFrame, cols: list[str] = CATEGORY_COLUMNS) -> Dat
 def encode_categories(static: DataFrame, cols: list[str] = CATEGORY_COLUMNS,
                       codes: DataFrame | None = None, max_codes: int = 100_000
                       ) -> DataFrame:
-    """Add ``<col>_encoded`` for each text attribute (see :func:`category_codes`)."""
+    """Add ``<col>_encoded`` for each text attribute (see :func:`category_codes`).
+
+    The code table holds one row per distinct category value; it is read once
+    and applied as literal maps, so encoding is a projection with no join.
+    """
     codes = codes if codes is not None else category_codes(static, cols)
+    found = codes.limit(max_codes + 1).collect()
+    if len(found) > max_codes:
+        raise ValueError(f"more than {max_codes} category values: not a categorical column")
     out = static
     for c in cols:
-        mapping = codes.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}_encoded"))
-        out = (out.withColumn(f"_v_{c}", F.coalesce(F.col(c), F.lit("None")))
-               .join(bounded_broadcast(mapping, max_codes), f"_v_{c}", "left")
-               .drop(f"_v_{c}"))
+        pairs = [x for r in found if r["column_name"] == c
+                 for x in (F.lit(r["value"]), F.lit(r["code"]))]
+        mapping = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
+        out = out.withColumn(f"{c}_encoded",
+                             mapping[F.coalesce(F.col(c), F.lit("None"))].cast("int"))
     return out
 
 

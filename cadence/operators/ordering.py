@@ -138,16 +138,30 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
     the sorted non-null values (repeats counted), interpolating between the
     two neighbouring ranks. Returns one row per group with ``n`` and one column
     per name; a group without values is absent.
+    """
+    hist = value_histogram(df, value, group_cols).persist()
+    return quantiles_from_histogram(hist, probs, names, group_cols, buckets)
+
+
+def quantiles_from_histogram(hist: DataFrame, probs: Sequence[float], names: Sequence[str],
+                             group_cols: Sequence[str] = (), buckets: int | None = None
+                             ) -> DataFrame:
+    """Quantiles from a cached (groups, value, rows) histogram.
 
-    The (value, count) histogram is cached for the three passes of the
-    running count; it holds one row per distinct value, never the raw rows.
+    The histogram holds one row per distinct value, so a value shared by a
+    third of all rows is a single row. The result (one row per group) is
+    materialized, so later joins and counts do not recompute the pipeline.
     """
+    spark = hist.sparkSession
     groups = list(group_cols)
-    hist = value_histogram(df, value, groups).persist()
     ranked = running_totals(hist, "value", ["rows"], groups, buckets=buckets)
-    totals = hist.groupBy(*groups).agg(F.sum("rows").alias("n"))
+    total_rows = hist.groupBy(*groups).agg(F.sum("rows").alias("n")).collect()
+    group_fields = [hist.schema[g] for g in groups]
+    totals = spark.createDataFrame(
+        [tuple(r) for r in total_rows],
+        T.StructType(group_fields + [T.StructField("n", T.LongType())]))
     if groups:
-        ranked = ranked.join(bounded_broadcast(totals, MAX_SMALL_ROWS), groups)
+        ranked = ranked.join(F.broadcast(totals), groups)
     else:
         ranked = _attach_total(ranked, totals)
     aggs = []
@@ -158,11 +172,13 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
         aggs.append(F.max(F.when((start <= lo) & (lo < end), F.col("value"))).alias(f"_lo_{name}"))
         aggs.append(F.max(F.when((start <= hi) & (hi < end), F.col("value"))).alias(f"_hi_{name}"))
         aggs.append(F.first(pos - lo).alias(f"_frac_{name}"))
-    picked = ranked.groupBy(*groups).agg(F.first("n").alias("n"), *aggs)
-    return picked.select(*groups, "n", *[
-        (F.col(f"_lo_{name}") + F.col(f"_frac_{name}") *
-         (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name)
-        for name in names])
+    picked = ranked.groupBy(*groups).agg(F.first("n").alias("n"), *aggs).select(
+        *groups, "n", *[(F.col(f"_lo_{name}") + F.col(f"_frac_{name}") *
+                         (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name)
+                        for name in names]).collect()
+    schema = T.StructType(group_fields + [T.StructField("n", T.LongType())] +
+                          [T.StructField(name, T.DoubleType()) for name in names])
+    return spark.createDataFrame([tuple(r) for r in picked], schema)
 
 
 def _attach_total(ranked: DataFrame, totals: DataFrame) -> DataFrame:

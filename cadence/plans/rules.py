@@ -80,7 +80,7 @@ def seasonal_rule_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def item_correlation(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
     lines = _lines(spark, base_dir)
-    return bk.item_correlation(bk.seasonal_baskets(lines), lines, top)
+    return bk.item_correlation(bk.seasonal_baskets(lines).persist(), lines, top)
 
 
 # --------------------------------------------------------------------------
