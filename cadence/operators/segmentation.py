@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import half_even, money_sum
+from cadence.operators.moments import column_moments
 from cadence.operators.ordering import exact_quantiles
 
 
@@ -85,17 +86,13 @@ def standardize(df: DataFrame, cols, fit_on: DataFrame | None = None,
     """``(x - mean) / sd`` with population statistics from ``fit_on`` (default ``df``).
 
     A constant column (sd 0) is only centred. Nulls stay null. The statistics
-    are one aggregate row, applied as literals.
+    are one small row per column, applied as literals.
     """
     source = fit_on if fit_on is not None else df
-    aggs = []
-    for c in cols:
-        aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"),
-                 F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}")]
-    stats = source.agg(*aggs).first()
+    stats = column_moments(source, list(cols))
     out = df
     for c in cols:
-        mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
+        mean, sd, _ = stats[c]
         x = F.col(c).cast("double")
         if mean is None:
             z = F.lit(None).cast("double")
