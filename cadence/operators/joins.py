@@ -75,6 +75,36 @@ def basket_lines(fact: DataFrame, products: DataFrame, dates: DataFrame) -> Data
             .select("order_id", "order_day", "quantity", "product_name", "month_of_year"))
 
 
+def subcategory_basket_lines(fact: DataFrame, products: DataFrame, subcategories: DataFrame,
+                             dates: DataFrame) -> DataFrame:
+    """Order lines with the product's subcategory name and month of year.
+
+    Products are first joined to their subcategory on the dimension side; the
+    result has at most one row per product, so it stays as small as the
+    product dimension and is broadcast. Products without a subcategory drop
+    out.
+    """
+    sub = subcategories.select(
+        "product_subcategory_key",
+        F.col("english_product_subcategory_name").alias("subcategory_name"))
+    prod = (products.select(F.col("product_key").cast("long").alias("product_key"),
+                            "product_subcategory_key")
+            .join(sub, "product_subcategory_key", "inner")
+            .select("product_key", "subcategory_name"))
+    cal = dates.select(F.col("date_key").cast("int").alias("order_date_key"),
+                       F.col("month_number_of_year").cast("int").alias("month_of_year"))
+    lines = fact.select(
+        F.col("sales_order_number").alias("order_id"),
+        F.to_date("order_date").alias("order_day"),
+        F.col("order_quantity").cast("int").alias("quantity"),
+        F.col("product_key").cast("long").alias("product_key"),
+        F.col("order_date_key").cast("int").alias("order_date_key"),
+    )
+    return (lines.join(F.broadcast(prod), "product_key", "inner")
+            .join(cal, "order_date_key", "inner")
+            .select("order_id", "order_day", "quantity", "subcategory_name", "month_of_year"))
+
+
 def product_hierarchy(products: DataFrame, subcategories: DataFrame,
                       categories: DataFrame) -> DataFrame:
     """Products with subcategory and category names; unclassified products drop out."""

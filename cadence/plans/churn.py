@@ -96,12 +96,13 @@ class ChurnRun:
     selection: DataFrame
     comparison: DataFrame
     cv: DataFrame
+    gains: DataFrame
     summary: DataFrame
     out_dir: str
 
 
 def run_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> ChurnRun:
-    """Run the churn pipeline and write its five output tables under ``out_dir``."""
+    """Run the churn pipeline and write its six output tables under ``out_dir``."""
     out = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/churn-{uuid.uuid4().hex}"
     wh = Warehouse(spark, base_dir)
     training, cutoff = training_rows(spark, base_dir)
@@ -131,6 +132,9 @@ def run_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     high_risk = risk.high_risk_customers(
         predictions.withColumnRenamed("churn_probability", "probability"))
     selection = design.scores
+    gains = ev.gains_table(predictions.where(F.col("split") == "test").select(
+        "customer_key", F.col("churn").alias("label"),
+        F.col("churn_probability").alias("score")))
     cv = cut_lineage(ml.expanding_window_cv(split, fe.FEATURE_COLUMNS))
 
     write_table(predictions, f"{out}/predictions")
@@ -138,6 +142,7 @@ def run_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     write_table(selection, f"{out}/selected_features")
     write_table(comparison, f"{out}/model_comparison")
     write_table(cv, f"{out}/cross_validation")
+    write_table(gains, f"{out}/gains_table")
 
     labels = fe.churn_labels(wh.customers, wh.sales, cutoff)
     counts = labels.agg(F.count(F.lit(1)).alias("customers"),
@@ -158,7 +163,7 @@ def run_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
         "features_total int, features_selected int, cv_accuracy_mean double, "
         "cv_accuracy_std double, high_risk_count long, high_risk_share double, "
         "best_model string, best_auc double")
-    return ChurnRun(predictions, high_risk, selection, comparison, cv, summary, out)
+    return ChurnRun(predictions, high_risk, selection, comparison, cv, gains, summary, out)
 
 
 def churn_prediction_job(spark: SparkSession, base_dir: str, out_dir: str | None = None

@@ -63,6 +63,29 @@ SELECT customer_key, 6 - rb AS r_score, fb AS f_score, mb AS m_score,
 """
 
 
+def _kmeans_segments(spark: SparkSession, base_dir: str, currency_key: int, k: int,
+                     seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The currency's lines, each customer's values and segment (persisted), and names."""
+    lines = joins.currency_sales(Warehouse(spark, base_dir).sales, currency_key)
+    clustered = seg.kmeans_segments(seg.rfm_values(lines), k=k, seed=seed)
+    segments = clustered.select("customer_key", "recency", "frequency", "monetary",
+                                "segment").persist()
+    return lines, segments, seg.segment_names(segments)
+
+
+def kmeans_segment_profile(spark: SparkSession, base_dir: str,
+                           currency_key: int = DEFAULT_CURRENCY, k: int = 4,
+                           seed: int = 42) -> DataFrame:
+    """Size, R/F/M statistics, name and action of each k-means segment.
+
+    The same table the segmentation job writes as ``segment_profile``,
+    returned without writing files.
+    """
+    _, segments, names = _kmeans_segments(spark, base_dir, currency_key, k, seed)
+    return seg.segment_profile(segments).join(
+        F.broadcast(names.select("segment", "segment_name", "action")), "segment")
+
+
 def rfm_segmentation_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          currency_key: int = DEFAULT_CURRENCY, k: int = 4,
                          seed: int = 42) -> DataFrame:
@@ -81,12 +104,7 @@ def rfm_segmentation_job(spark: SparkSession, base_dir: str, out_dir: str | None
 
     out = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/rfm-segments-{uuid.uuid4().hex}"
     wh = Warehouse(spark, base_dir)
-    lines = joins.currency_sales(wh.sales, currency_key)
-    values = seg.rfm_values(lines)
-    clustered = seg.kmeans_segments(values, k=k, seed=seed)
-    segments = clustered.select("customer_key", "recency", "frequency", "monetary",
-                                "segment").persist()
-    names = seg.segment_names(segments)
+    lines, segments, names = _kmeans_segments(spark, base_dir, currency_key, k, seed)
     result = segments.join(F.broadcast(names.select("segment", "segment_name")), "segment") \
         .select("customer_key", "recency", "frequency", "monetary", "segment", "segment_name")
     hierarchy = joins.product_hierarchy(wh.products, wh.subcategories, wh.categories)

@@ -83,6 +83,21 @@ def item_correlation(spark: SparkSession, base_dir: str, top: int = 20) -> DataF
     return bk.item_correlation(bk.seasonal_baskets(lines).persist(), lines, top)
 
 
+def subcategory_rules(spark: SparkSession, base_dir: str, min_support: float = bk.MIN_SUPPORT,
+                      min_confidence: float = bk.MIN_CONFIDENCE) -> DataFrame:
+    """Seasonal rules with product subcategories as items.
+
+    A basket holds the subcategories whose net quantity in the order is
+    positive. Rules between subcategories ("Tires and Tubes -> Bottles and
+    Cages") stay stable while products are renamed or get new versions, and
+    they expose bundles spread over several similar products.
+    """
+    wh = Warehouse(spark, base_dir)
+    lines = joins.subcategory_basket_lines(wh.sales, wh.products, wh.subcategories, wh.dates)
+    baskets = bk.seasonal_baskets(lines, item_col="subcategory_name")
+    return bk.association_rules(bk.frequent_itemsets(baskets, min_support), min_confidence)
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # --------------------------------------------------------------------------
@@ -216,3 +231,35 @@ SELECT p.season, p.item_a, p.item_b,
 FROM pairs p JOIN nb USING (season)
 LEFT JOIN nab ON nab.season = p.season AND nab.item_a = p.item_a AND nab.item_b = p.item_b
 """
+
+
+def _level_cte(k: int) -> str:
+    """Item sets of size ``k`` counted by a self-join of frequent single items."""
+    names = [f"t{i}" for i in range(k)]
+    joins_ = " ".join(
+        f"JOIN fi {n} ON {n}.season = t0.season AND {n}.order_id = t0.order_id "
+        f"AND {prev}.item < {n}.item" for prev, n in zip(names, names[1:]))
+    items = ", ".join(f"{n}.item" for n in names)
+    return f"s{k} AS (SELECT t0.season, [{items}] AS items, count(*) AS cnt FROM fi t0 {joins_} GROUP BY ALL)"
+
+
+#: Subcategory baskets: the same rule definition as above, with the lines'
+#: subcategory as the item and item sets counted up to six items.
+SUBCATEGORY_MAX_SET = 6
+
+SUBCATEGORY_RULES_SQL = "WITH " + BASKET_CTES.replace(
+    """  JOIN dim_product p ON f.product_key = p.product_key
+""", """  JOIN dim_product p ON f.product_key = p.product_key
+  JOIN dim_product_subcategory s ON p.product_subcategory_key = s.product_subcategory_key
+""").replace("p.english_product_name AS item", "s.english_product_subcategory_name AS item") + """,
+s1 AS (SELECT season, [item] AS items, count(*) AS cnt FROM bi GROUP BY season, item),
+fi AS (SELECT bi.* FROM bi JOIN s1 ON bi.season = s1.season AND s1.items = [bi.item]
+       JOIN nb ON nb.season = s1.season WHERE s1.cnt / nb.n >= 0.02),
+""" + ",\n".join(_level_cte(k) for k in range(2, SUBCATEGORY_MAX_SET + 1)) + """,
+""" + ITEMSET_CTES[ITEMSET_CTES.index("freq AS ("):].replace(
+    "FROM (SELECT * FROM s1 UNION ALL SELECT * FROM s2 UNION ALL SELECT * FROM s3\n"
+    "        UNION ALL SELECT * FROM s4)",
+    "FROM (" + " UNION ALL ".join(f"SELECT * FROM s{k}"
+                                  for k in range(1, SUBCATEGORY_MAX_SET + 1)) + ")") + """
+SELECT season, antecedents, consequents, antecedent_support, consequent_support, support,
+       confidence, lift FROM rules"""

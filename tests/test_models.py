@@ -88,3 +88,18 @@ def test_ordered_split_sizes(spark, test_size, train):
     split = ml.ordered_split(df, test_size=test_size)
     assert split.where("split = 'train'").agg(F.max("customer_key")).first()[0] == train - 1
     assert split.where("split = 'train'").count() == train
+
+
+def test_kmeans_segment_profile_covers_every_customer(spark, medium_dir):
+    from cadence.plans import rfm
+    profile = rfm.kmeans_segment_profile(spark, medium_dir).collect()
+    values = rfm.rfm_values(spark, medium_dir)
+    assert sorted(r["segment"] for r in profile) == [0, 1, 2, 3]
+    assert sum(r["customers"] for r in profile) == values.count()
+    for r in profile:
+        for m in ("recency", "frequency", "monetary"):
+            assert r[f"{m}_min"] <= r[f"{m}_mean"] <= r[f"{m}_max"]
+        assert r["segment_name"] in ("high_value", "high_potential", "at_risk", "general")
+    # Segments are numbered by centre, recency first.
+    means = [r["recency_mean"] for r in sorted(profile, key=lambda r: r["segment"])]
+    assert means == sorted(means)

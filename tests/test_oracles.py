@@ -39,6 +39,7 @@ CASES = [
     ("rule_edges", rules.rule_edges, rules.RULE_EDGES_SQL),
     ("seasonal_rule_summary", rules.seasonal_rule_summary, rules.SEASONAL_RULE_SUMMARY_SQL),
     ("item_correlation", rules.item_correlation, rules.ITEM_CORRELATION_SQL),
+    ("subcategory_rules", rules.subcategory_rules, rules.SUBCATEGORY_RULES_SQL),
 ]
 
 
