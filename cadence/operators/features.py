@@ -112,10 +112,17 @@ def history_keys(fact: DataFrame, cutoff: dt.date) -> DataFrame:
         F.col("customer_key").cast("long").alias("customer_key")).distinct()
 
 
-def static_features(dim_customer: DataFrame, fact: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Demographics and tenure of customers with history, values unchanged."""
+def static_features(dim_customer: DataFrame, fact: DataFrame, cutoff: dt.date,
+                    history: DataFrame | None = None) -> DataFrame:
+    """Demographics and tenure of customers with history, values unchanged.
+
+    ``history`` may pass the customers with history when the caller already
+    has them at customer grain (one distinct key per row), which saves a
+    pass over the order lines.
+    """
     cust = customers_from(dim_customer)
-    with_history = cust.join(history_keys(fact, cutoff), "customer_key", "left_semi")
+    keys = history if history is not None else history_keys(fact, cutoff)
+    with_history = cust.join(keys, "customer_key", "left_semi")
     c = F.lit(cutoff)
     return with_history.select(
         "customer_key", "yearly_income", "total_children", "number_children_at_home",
@@ -271,9 +278,11 @@ def feature_table(dim_customer: DataFrame, fact: DataFrame, cutoff: dt.date) ->
     unknown first purchase. The RFM copies repeat recency, line count and
     total amount under their RFM names.
     """
-    static = static_features(dim_customer, fact, cutoff)
-    # Read twice (tertile cuts, then the join): cached rather than re-aggregated.
+    # Read three times (history keys, tertile cuts, the join): cached rather
+    # than re-aggregated, so the order lines are aggregated once.
     behaviour = behaviour_features(fact, cutoff).persist()
+    static = static_features(dim_customer, fact, cutoff,
+                             history=behaviour.select("customer_key"))
     scores = rfm_tertile_scores(behaviour)
     encoded = encode_categories(static)
     joined = (encoded.join(behaviour, "customer_key", "inner")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,16 +56,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found
 
 
-def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
-    """For single-machine runs only: set a fresh checkpoint folder if none is set."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        return checkpoint_dir(spark)
-    path = tempfile.mkdtemp(prefix="cadence-ckpt-")
-    sc.setCheckpointDir(path)
-    return path
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the reliable checkpoint folder and return it.
 
