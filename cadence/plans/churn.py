@@ -24,14 +24,21 @@ from cadence.sources.sinks import write_table
 from cadence.sources.warehouse import Warehouse
 
 
-def training_rows(spark: SparkSession, base_dir: str):
-    """Checkpointed training rows and the cutoff they were built for."""
+def _labelled_rows(spark: SparkSession, base_dir: str):
+    """Checkpointed training rows, the cutoff, and every customer's label (persisted)."""
     wh = Warehouse(spark, base_dir)
     fact, customers = wh.sales, wh.customers
     cutoff = fe.resolve_cutoff(fact)
-    training = fe.training_set(fe.feature_table(customers, fact, cutoff),
-                               fe.churn_labels(customers, fact, cutoff))
-    return cut_lineage(training), cutoff
+    labels = fe.churn_labels(customers, fact, cutoff).persist()
+    training = fe.training_set(fe.feature_table(customers, fact, cutoff), labels)
+    return cut_lineage(training), cutoff, labels
+
+
+def training_rows(spark: SparkSession, base_dir: str):
+    """Checkpointed training rows and the cutoff they were built for."""
+    training, cutoff, labels = _labelled_rows(spark, base_dir)
+    labels.unpersist()
+    return training, cutoff
 
 
 def _split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,8 +111,8 @@ class ChurnRun:
 def run_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> ChurnRun:
     """Run the churn pipeline and write its six output tables under ``out_dir``."""
     out = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/churn-{uuid.uuid4().hex}"
-    wh = Warehouse(spark, base_dir)
-    training, cutoff = training_rows(spark, base_dir)
+    # Labels cover every customer; they are built once for training and counts.
+    training, cutoff, labels = _labelled_rows(spark, base_dir)
     split = cut_lineage(ml.ordered_split(training))
     design = ml.prepare(split, fe.FEATURE_COLUMNS)
     fitted = ml.fit_candidates(design)
@@ -144,7 +151,6 @@ def run_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     write_table(cv, f"{out}/cross_validation")
     write_table(gains, f"{out}/gains_table")
 
-    labels = fe.churn_labels(wh.customers, wh.sales, cutoff)
     counts = labels.agg(F.count(F.lit(1)).alias("customers"),
                         F.count_if(F.col("churn") == 1).alias("churned"))
     risk_counts = predictions.agg(F.count_if("high_risk").alias("high_risk_count"),
@@ -152,6 +158,7 @@ def run_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     cv_row = cv.select("mean_accuracy", "std_accuracy").first()
     kept = len(design.features)
     c_row, r_row = counts.first(), risk_counts.first()
+    labels.unpersist()
     summary = spark.createDataFrame([(
         cutoff, fe.HORIZON_DAYS, c_row["customers"], c_row["churned"],
         c_row["churned"] / c_row["customers"] if c_row["customers"] else None,
