@@ -2,7 +2,7 @@
 
 import pytest
 
-from cadence.plans import features, quality, rfm, rules
+from cadence.plans import cohorts, features, quality, rfm, rules
 from tests.oracle import assert_same
 
 CASES = [
@@ -40,6 +40,7 @@ CASES = [
     ("seasonal_rule_summary", rules.seasonal_rule_summary, rules.SEASONAL_RULE_SUMMARY_SQL),
     ("item_correlation", rules.item_correlation, rules.ITEM_CORRELATION_SQL),
     ("subcategory_rules", rules.subcategory_rules, rules.SUBCATEGORY_RULES_SQL),
+    ("cohort_retention", cohorts.cohort_retention, cohorts.COHORT_RETENTION_SQL),
 ]
 
 
