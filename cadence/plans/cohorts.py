@@ -1,4 +1,4 @@
-"""Cohort retention over one warehouse."""
+"""Cohort retention and repeat-purchase timing over one warehouse."""
 
 from __future__ import annotations
 
@@ -26,3 +26,21 @@ SELECT c.cohort AS cohort_month,
 FROM m JOIN c USING (customer_key) JOIN s USING (cohort)
 GROUP BY c.cohort, m.month, s.n
 """
+
+
+def purchase_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distribution of days between a customer's consecutive order days."""
+    return cohorts.purchase_gaps(Warehouse(spark, base_dir).sales)
+
+
+PURCHASE_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT customer_key, CAST(order_date AS DATE) AS d
+           FROM fact_internet_sales WHERE order_date IS NOT NULL),
+g AS (SELECT date_diff('day', lag(d) OVER (PARTITION BY customer_key ORDER BY d), d) AS gap
+      FROM d),
+h AS (SELECT CAST(gap AS INTEGER) AS gap_days, count(*) AS gaps FROM g
+      WHERE gap IS NOT NULL GROUP BY 1)
+SELECT gap_days, gaps, gaps / sum(gaps) OVER () AS share,
+       sum(gaps) OVER (ORDER BY gap_days) / sum(gaps) OVER () AS cumulative_share
+FROM h
+"""

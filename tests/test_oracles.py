@@ -41,6 +41,7 @@ CASES = [
     ("item_correlation", rules.item_correlation, rules.ITEM_CORRELATION_SQL),
     ("subcategory_rules", rules.subcategory_rules, rules.SUBCATEGORY_RULES_SQL),
     ("cohort_retention", cohorts.cohort_retention, cohorts.COHORT_RETENTION_SQL),
+    ("purchase_gaps", cohorts.purchase_gaps, cohorts.PURCHASE_GAPS_SQL),
 ]
 
 
