@@ -45,6 +45,21 @@ def running_totals(df: DataFrame, order_col: str, weight_cols: Sequence[str],
                    buckets: int | None = None, prefix: str = "before_") -> DataFrame:
     """Add ``<prefix><w>``: the sum of ``w`` over earlier rows of the same group.
 
+    See :func:`running_totals_and_sums`, which also returns each group's totals.
+    """
+    return running_totals_and_sums(df, order_col, weight_cols, group_cols, descending,
+                                   buckets, prefix)[0]
+
+
+def running_totals_and_sums(df: DataFrame, order_col: str, weight_cols: Sequence[str],
+                            group_cols: Sequence[str] = (), descending: bool = False,
+                            buckets: int | None = None, prefix: str = "before_"
+                            ) -> tuple[DataFrame, dict[tuple, dict[str, int]]]:
+    """Running totals (as :func:`running_totals`) and ``{group key: {w: total}}``.
+
+    The group totals come from the per-bucket totals the offsets are built
+    from, so they cost no extra job.
+
     Rows are ordered by ``order_col`` (ascending, or descending when asked).
     "Earlier" is strict, so the first row of a group gets 0. ``order_col`` must
     be numeric, and unique within a group. Weights must be integral.
@@ -85,11 +100,12 @@ def running_totals(df: DataFrame, order_col: str, weight_cols: Sequence[str],
     per_bucket = tagged.groupBy(*groups, "_bucket").agg(
         *[F.sum(F.col(w)).alias(f"_tot_{w}") for w in weight_cols]).collect()
     per_bucket.sort(key=lambda r: (tuple(_sortable(r[g]) for g in groups), r["_bucket"]))
-    offset_rows, running, current = [], {}, None
+    offset_rows, sums, running, current = [], {}, {}, None
     for r in per_bucket:
         gkey = tuple(r[g] for g in groups)
         if gkey != current:
             current, running = gkey, {w: 0 for w in weight_cols}
+            sums[gkey] = running
         offset_rows.append((*gkey, r["_bucket"], *[running[w] for w in weight_cols]))
         for w in weight_cols:
             running[w] += r[f"_tot_{w}"] or 0
@@ -105,7 +121,7 @@ def running_totals(df: DataFrame, order_col: str, weight_cols: Sequence[str],
         out = out.withColumn(
             f"{prefix}{w}",
             F.col(f"_off_{w}") + F.coalesce(F.sum(F.col(w)).over(earlier_rows), F.lit(0)))
-    return out.drop("_key", "_bucket", *[f"_off_{w}" for w in weight_cols])
+    return out.drop("_key", "_bucket", *[f"_off_{w}" for w in weight_cols]), sums
 
 
 def _sortable(v):
@@ -154,16 +170,17 @@ def quantiles_from_histogram(hist: DataFrame, probs: Sequence[float], names: Seq
     """
     spark = hist.sparkSession
     groups = list(group_cols)
-    ranked = running_totals(hist, "value", ["rows"], groups, buckets=buckets)
-    total_rows = hist.groupBy(*groups).agg(F.sum("rows").alias("n")).collect()
+    ranked, sums = running_totals_and_sums(hist, "value", ["rows"], groups, buckets=buckets)
     group_fields = [hist.schema[g] for g in groups]
-    totals = spark.createDataFrame(
-        [tuple(r) for r in total_rows],
-        T.StructType(group_fields + [T.StructField("n", T.LongType())]))
     if groups:
+        # One row per group, the same groups the bound table already holds.
+        totals = spark.createDataFrame(
+            [(*gkey, int(t["rows"])) for gkey, t in sums.items()],
+            T.StructType(group_fields + [T.StructField("n", T.LongType())]))
         ranked = ranked.join(F.broadcast(totals), groups)
     else:
-        ranked = _attach_total(ranked, totals)
+        n = int(sums[()]["rows"]) if () in sums else 0
+        ranked = ranked.withColumn("n", F.lit(n).cast("long"))
     aggs = []
     for p, name in zip(probs, names):
         pos = F.lit(float(p)) * (F.col("n") - 1).cast("double")
@@ -181,13 +198,6 @@ def quantiles_from_histogram(hist: DataFrame, probs: Sequence[float], names: Seq
     return spark.createDataFrame([tuple(r) for r in picked], schema)
 
 
-def _attach_total(ranked: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the single global count as a literal (one scalar via the driver)."""
-    row = totals.first()
-    n = row["n"] if row else 0
-    return ranked.withColumn("n", F.lit(n).cast("long"))
-
-
 def log_buckets_for(rows: int, per_bucket: int = 1_000_000) -> int:
     """A bucket count that keeps about ``per_bucket`` rows in each window task."""
     return max(8, int(math.ceil(rows / per_bucket)))
