@@ -109,7 +109,7 @@ class ChurnRun:
 
 
 def run_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> ChurnRun:
-    """Run the churn pipeline and write its six output tables under ``out_dir``."""
+    """Run the churn pipeline and write its seven output tables under ``out_dir``."""
     out = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/churn-{uuid.uuid4().hex}"
     # Labels cover every customer; they are built once for training and counts.
     training, cutoff, labels = _labelled_rows(spark, base_dir)
@@ -142,6 +142,8 @@ def run_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     gains = ev.gains_table(predictions.where(F.col("split") == "test").select(
         "customer_key", F.col("churn").alias("label"),
         F.col("churn_probability").alias("score")))
+    stability = ev.score_stability(predictions.select(
+        "split", F.col("churn_probability").alias("score")))
     cv = cut_lineage(ml.expanding_window_cv(split, fe.FEATURE_COLUMNS))
 
     write_table(predictions, f"{out}/predictions")
@@ -150,6 +152,7 @@ def run_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     write_table(comparison, f"{out}/model_comparison")
     write_table(cv, f"{out}/cross_validation")
     write_table(gains, f"{out}/gains_table")
+    write_table(stability, f"{out}/score_stability")
 
     counts = labels.agg(F.count(F.lit(1)).alias("customers"),
                         F.count_if(F.col("churn") == 1).alias("churned"))
