@@ -1,6 +1,7 @@
 """Command line: run the analyses over a warehouse folder.
 
     python -m cadence --warehouse DIR --out DIR [--task churn|rules|rfm|all]
+                      [--checkpoint-dir DIR]
 
 The warehouse folder holds one Parquet table per name (``fact_internet_sales``,
 ``dim_customer``, ...). Each task writes its result tables under ``--out``.
@@ -22,9 +23,16 @@ def main(argv=None) -> None:
     parser.add_argument("--out", required=True, help="folder or URI for the results")
     parser.add_argument("--task", choices=["churn", "rules", "rfm", "all"], default="all")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--checkpoint-dir", default=None,
+                        help="shared folder for checkpoints, used when the session "
+                             "does not already name one in spark.checkpoint.dir")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
+    sc = spark.sparkContext
+    if args.checkpoint_dir and not (sc.getCheckpointDir()
+                                    or spark.conf.get("spark.checkpoint.dir", None)):
+        sc.setCheckpointDir(args.checkpoint_dir)
     checkpoint_dir(spark)
     out = args.out.rstrip("/")
     if args.task in ("churn", "all"):
