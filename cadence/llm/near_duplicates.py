@@ -10,7 +10,7 @@ once in 80,000; more similar pairs are missed less.
 Documents with equal sets are one entry from the start. In every node the entries
 are first compared with the node's smallest one. Only nodes that still hold
 entries of several groups are looked at again: small ones compare all entries of
-different groups, large ones branch deeper. A thousand near copies so cost a
+different groups by their minwise values, large ones branch deeper. A thousand near copies so cost a
 thousand comparisons, not half a million. Nodes that stay large and mixed at the
 last level compare every entry outside the node's first group with the node, so
 nothing is capped. Each link is confirmed on the full sets of both texts.
@@ -34,6 +34,8 @@ from cadence.session import cut_lineage
 VALUES, TREES, START_DEPTH = 64, 4, 3
 #: Nodes up to this size compare all their entries that aren't linked yet.
 SMALL_NODE = 256
+#: Of its 64 minwise values, a pair of similarity 0.8 shares 51 on average, give or take 3.
+MIN_AGREEING = 35
 #: Levels below the start at which large mixed nodes still branch.
 LEVELS = 4
 
@@ -167,7 +169,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         level += 1
         small = mixed_nodes.where(F.col("size") <= SMALL_NODE)
         large = mixed_nodes.where(F.col("size") > SMALL_NODE)
-        pairs = _all_pairs(small)
+        pairs = _close_pairs(small, values)
         if large.isEmpty():
             members = None
         elif level > LEVELS:
@@ -191,13 +193,30 @@ def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
     return cut_lineage(tagged.join(several.where("first != last"), "node"))
 
 
-def _all_pairs(small: DataFrame) -> DataFrame:
-    """Pairs of different groups within nodes of at most SMALL_NODE entries."""
-    lists = small.groupBy("node").agg(F.collect_list(F.struct("id", "group")).alias("own"))
-    return (lists.select("own", F.explode("own").alias("one"))
-            .select("one", F.explode("own").alias("other"))
-            .where("one.id < other.id and one.group != other.group")
-            .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")))
+def _close_pairs(small: DataFrame, values: DataFrame) -> DataFrame:
+    """Pairs of different groups within nodes of at most SMALL_NODE entries.
+
+    All pairs are compared by their minwise values first, and those that agree on too few
+    for the similarity are left out. At 0.8, one pair in a million falls under the bound.
+    """
+    lists = (small.select("node", "id", "group").join(values, "id").groupBy("node")
+             .agg(F.collect_list(F.struct("id", "group", "values")).alias("own")))
+    return lists.select("own").mapInArrow(_agreeing, "a long, b long")
+
+
+def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [np.zeros((0, 2), np.int64)]
+        for node in batch.column(0):
+            own = node.values
+            ids, groups = own.field("id").to_numpy(), own.field("group").to_numpy()
+            values = own.field("values").flatten().to_numpy().reshape(-1, VALUES)
+            for i in range(len(ids) - 1):
+                near = (values[i + 1:] == values[i]).sum(axis=1) >= MIN_AGREEING
+                near = i + 1 + np.flatnonzero(near & (groups[i + 1:] != groups[i]))
+                found.append(np.column_stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])]))
+        pairs = np.concatenate(found)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
 
 
 def _branched(large: DataFrame, values: DataFrame) -> DataFrame:
