@@ -22,7 +22,6 @@ MIN_SUPPORT = 0.02
 MIN_CONFIDENCE = 0.3
 LABEL_SEPARATOR = ", "
 #: Separates the season tag from the item name inside the miner.
-_TAG = "\u0001"
 #: Frequent item sets per season are few (the threshold is relative); their
 #: table is broadcast to the rule joins behind this row check.
 MAX_ITEMSETS = 5_000_000
@@ -69,36 +68,24 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT,
                       num_partitions: int | None = None) -> DataFrame:
     """(season, items, size, support, count) with ``support >= min_support``.
 
-    Support is the share of the season's baskets, empty ones included. The
-    miner runs once, slightly below the smallest season's threshold so that
-    float rounding cannot drop a set sitting exactly on it; every set is then
-    checked exactly against its own season's basket count.
+    Support is the share of the season's baskets, empty ones included. Each season is mined
+    at its own threshold, slightly lowered so that float rounding cannot drop a set
+    sitting exactly on it; the share is then checked exactly. A season with few
+    baskets so never lowers the threshold of the others.
     """
-    size_rows = _season_sizes(baskets).collect()
-    sizes = baskets.sparkSession.createDataFrame(
-        [(r["season"], r["n"]) for r in size_rows], "season string, n long")
-    if not size_rows:
-        schema = "season string, items array<string>, size int, support double, count long"
-        return baskets.sparkSession.createDataFrame([], schema)
-    total = sum(r["n"] for r in size_rows)
-    floor_count = min(r["n"] for r in size_rows) * min_support
-    mine_support = max(floor_count / total - 1e-9, 0.0)
-    tagged = baskets.select(F.transform(
-        "items", lambda x: F.concat(F.col("season"), F.lit(_TAG), x)).alias("items"))
-    miner = FPGrowth(itemsCol="items", minSupport=mine_support, minConfidence=1.0)
-    if num_partitions:
-        miner = miner.setNumPartitions(num_partitions)
-    found = miner.fit(tagged).freqItemsets
-    decoded = found.select(
-        F.substring_index(F.col("items")[0], _TAG, 1).alias("season"),
-        F.array_sort(F.transform(
-            "items", lambda x: F.substring_index(x, _TAG, -1))).alias("items"),
-        F.col("freq").alias("count"))
-    result = (decoded.join(F.broadcast(sizes), "season")
-              .withColumn("support", F.col("count") / F.col("n"))
-              .where(F.col("support") >= min_support)
-              .select("season", "items", F.size("items").cast("int").alias("size"),
-                      "support", F.col("count").cast("long").alias("count")))
+    schema = "season string, items array<string>, size int, support double, count long"
+    result = baskets.sparkSession.createDataFrame([], schema)
+    for row in _season_sizes(baskets).collect():
+        miner = FPGrowth(itemsCol="items", minSupport=max(min_support - 1e-9, 0.0), minConfidence=1.0)
+        if num_partitions:
+            miner = miner.setNumPartitions(num_partitions)
+        own = baskets.where(F.col("season").eqNullSafe(F.lit(row["season"]))).select("items")
+        support = F.col("freq") / F.lit(row["n"])
+        result = result.union(
+            miner.fit(own).freqItemsets.where(support >= min_support)
+            .select(F.lit(row["season"]).alias("season"), F.array_sort("items").alias("items"),
+                    F.size("items").cast("int").alias("size"), support.alias("support"),
+                    F.col("freq").cast("long").alias("count")))
     # The miner's output is an uncached lineage; keep one reliable copy so
     # that rule generation and reports do not mine again.
     return cut_lineage(result)

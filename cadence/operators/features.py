@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 
 from cadence.functions.columns import money_sum
 from cadence.operators.ordering import exact_quantiles
+from cadence.session import cut_lineage
 from cadence.sources.warehouse import bounded_broadcast, customers_from
 
+#: Category codes sent to every executor; more are joined by a shuffle.
+MAX_SENT_CODES = 100_000
+
 HORIZON_DAYS = 180
 MIN_HISTORY_DAYS = 365
 
@@ -46,13 +50,11 @@ def _day(fact: DataFrame) -> Column:
 
 def _before(cutoff: dt.date) -> Column:
     """``order_date < cutoff`` on the raw timestamp, so the scan can push it."""
-    return F.col("order_date") < F.lit(dt.datetime.combine(cutoff, dt.time())).cast(
-        "timestamp_ntz")
+    return F.col("order_date") < F.lit(cutoff).cast("timestamp_ntz")
 
 
 def _on_or_after(day: dt.date) -> Column:
-    return F.col("order_date") >= F.lit(dt.datetime.combine(day, dt.time())).cast(
-        "timestamp_ntz")
+    return F.col("order_date") >= F.lit(day).cast("timestamp_ntz")
 
 
 # --------------------------------------------------------------------------
@@ -249,24 +251,19 @@ def category_codes(static: DataFrame, cols: list[str] = CATEGORY_COLUMNS) -> Dat
 
 
 def encode_categories(static: DataFrame, cols: list[str] = CATEGORY_COLUMNS,
-                      codes: DataFrame | None = None, max_codes: int = 100_000
-                      ) -> DataFrame:
+                      codes: DataFrame | None = None) -> DataFrame:
     """Add ``<col>_encoded`` for each text attribute (see :func:`category_codes`).
 
-    The code table holds one row per distinct category value; it is read once
-    and applied as literal maps, so encoding is a projection with no join.
+    Each column is joined to its part of the code table, which is broadcast if it is small
+    and shuffled otherwise, so any number of values can be encoded.
     """
-    codes = codes if codes is not None else category_codes(static, cols)
-    found = codes.limit(max_codes + 1).collect()
-    if len(found) > max_codes:
-        raise ValueError(f"more than {max_codes} category values: not a categorical column")
+    codes = cut_lineage(codes if codes is not None else category_codes(static, cols))
     out = static
     for c in cols:
-        pairs = [x for r in found if r["column_name"] == c
-                 for x in (F.lit(r["value"]), F.lit(r["code"]))]
-        mapping = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
-        out = out.withColumn(f"{c}_encoded",
-                             mapping[F.coalesce(F.col(c), F.lit("None"))].cast("int"))
+        own = codes.where(F.col("column_name") == c).select(
+            F.col("value").alias("_value"), F.col("code").alias(f"{c}_encoded"))
+        out = (out.join(bounded_broadcast(own, MAX_SENT_CODES),
+                        F.coalesce(F.col(c), F.lit("None")) == F.col("_value"), "left").drop("_value"))
     return out
 
 

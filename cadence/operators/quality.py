@@ -155,7 +155,8 @@ def customer_activity(df: DataFrame) -> DataFrame:
         money_sum(amount).alias("_sum"),
         F.count(amount).alias("_n"),
         F.stddev_samp(amount).alias("_std"))
-    mean = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))
+    # Both casts leave the quotient enough places to be rounded only once.
+    mean = F.when(F.col("_n") > 0, F.col("_sum").cast("decimal(24,4)") / F.col("_n").cast("decimal(13,0)"))
     return agg.select(
         F.col("customer_key").cast("long"), "first_order", "last_order",
         F.col("lines").cast("long"),
