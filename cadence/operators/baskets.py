@@ -21,7 +21,6 @@ from cadence.sources.warehouse import bounded_broadcast
 MIN_SUPPORT = 0.02
 MIN_CONFIDENCE = 0.3
 LABEL_SEPARATOR = ", "
-#: Separates the season tag from the item name inside the miner.
 #: Frequent item sets per season are few (the threshold is relative); their
 #: table is broadcast to the rule joins behind this row check.
 MAX_ITEMSETS = 5_000_000
