@@ -105,9 +105,10 @@ def _scored(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     own = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
 
     def dealt(rows: DataFrame, split: str, copied: str) -> DataFrame:
+        # The aliases tell queries from candidates, which may stem from the same columns.
         return (rows.join(sizes, "bucket").withColumn(split, (own % F.col(split)).cast("int"))
                 .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
-                .select("bucket", "_q", "_c", "id", "vector"))
+                .select(*(F.col(c).alias(c) for c in ("bucket", "_q", "_c", "id", "vector"))))
     key = ["bucket", "_q", "_c"]
     return (dealt(queries, "_q", "_c").groupBy(*key).cogroup(dealt(candidates, "_c", "_q").groupBy(*key))
             .applyInArrow(_best(k), "query_id long, vec_id long, score double"))
