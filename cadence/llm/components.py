@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.session import cut_lineage
+from cadence.llm.stored import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     pre-aggregated and joined, never gathered. Repeated edges, loops and an
     empty table are fine; null ends are left out.
     """
-    edges = cut_lineage(links.where("a is not null and b is not null and a != b").select(
+    edges = stored(links.where("a is not null and b is not null and a != b").select(
         F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct())
     state = _fingerprint(edges)
     while state[0]:
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         hung = large.join(down, "v")
         small = hung.select("v", F.col("m").alias("u")).union(
             hung.where("u != m").select(F.col("u").alias("v"), F.col("m").alias("u")))
-        edges = cut_lineage(small.distinct())
+        edges = stored(small.distinct())
         before, state = state, _fingerprint(edges)
         if before == state:
             break

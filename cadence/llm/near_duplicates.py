@@ -27,15 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.components import connected_components
+from cadence.llm.stored import stored
 from cadence.llm.text import NOT_BLANK, mixed, pieces, shingles
 from cadence.llm.texts_by_id import with_texts
-from cadence.session import cut_lineage
 
 VALUES, TREES, START_DEPTH = 64, 4, 3
 #: Nodes up to this size compare all their entries that aren't linked yet.
 SMALL_NODE = 256
-#: Of its 64 minwise values, a pair of similarity 0.8 shares 51 on average, give or take 3.
-MIN_AGREEING = 35
 #: Levels below the start at which large mixed nodes still branch.
 LEVELS = 4
 
@@ -72,6 +70,12 @@ def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(shingles(words[at[i]:at[i + 1]], size))
 
 
+def _least_agreeing(percent: int) -> int:
+    """Minwise values that a pair of the given similarity shares, less five standard deviations."""
+    share = percent / 100
+    return max(1, int(VALUES * share - 5 * (VALUES * share * (1 - share)) ** 0.5))
+
+
 def _minwise(found: np.ndarray) -> np.ndarray:
     least = np.full(VALUES, np.iinfo(np.uint64).max, np.uint64)
     for k in range(0, len(found), 4096):
@@ -98,7 +102,8 @@ def _sketches(size: int):
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(count), pa.array(keys[:, 0].view(np.int64).copy()),
                 pa.array(keys[:, 1].copy().view(np.int64)), _lists(values.view(np.int32)),
-                _lists(nodes.view(np.int64))], ["id", "n", "k1", "k2", "values", "nodes"])
+                _bytes(values), _lists(nodes.view(np.int64))],
+                ["id", "n", "k1", "k2", "values", "sketch", "nodes"])
     return run
 
 
@@ -107,6 +112,17 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))
 
 
+def _bytes(values: np.ndarray) -> pa.Array:
+    """The low byte of every minwise value, one binary string per row."""
+    ends = np.arange(len(values) + 1, dtype=np.int32) * VALUES
+    data = np.ascontiguousarray(values.astype(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def _sketch_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, VALUES)
+
+
 def _confirm(size: int, percent: int):
     """Arrow function that keeps the pairs (a, b, text of a, text of b) whose sets are similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +140,8 @@ def _confirm(size: int, percent: int):
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    pairs = cut_lineage(pairs.distinct())
-    return cut_lineage(with_texts(pairs, texts).mapInArrow(_confirm(size, percent), "a long, b long"))
+    pairs = stored(pairs.distinct())
+    return stored(with_texts(pairs, texts).mapInArrow(_confirm(size, percent), "a long, b long"))
 
 
 def _hubs(members: DataFrame) -> DataFrame:
@@ -148,35 +164,39 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.col(text_col).alias("text"))
-    sets = cut_lineage(texts.mapInArrow(
-        _sketches(words), "id long, n long, k1 long, k2 long, values array<int>, nodes array<long>"))
+    sets = stored(texts.mapInArrow(
+        _sketches(words), "id long, n long, k1 long, k2 long, values array<int>, sketch binary, nodes array<long>"))
     usable = sets.where("n > 0 and id is not null")
-    equal = usable.groupBy("k1", "k2", "n").agg(F.min("id").alias("entry"))
+    equal = stored(usable.groupBy("k1", "k2", "n").agg(F.min("id").alias("entry")))
     entries = usable.join(equal, ["k1", "k2", "n"]).where("id = entry")
-    values = entries.select("id", "values")
-    members = cut_lineage(_hubs(entries.select("id", F.explode("nodes").alias("node"))))
-    pairs = members.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-    links, level = None, 0
-    while True:
-        found = _linked(pairs, texts, words, percent)
-        links = found if links is None else links.union(found)
-        groups = cut_lineage(connected_components(links))
-        if members is None:
-            break
-        mixed_nodes = _mixed(members, groups)
-        if mixed_nodes.isEmpty():
-            break
+    values, sketches = entries.select("id", "values"), stored(entries.select("id", "sketch"))
+    agreeing = _least_agreeing(percent)
+    members = stored(_hubs(entries.select("id", F.explode("nodes").alias("node"))))
+    near = stored(_promising(_hub_pairs(members), sketches, agreeing))
+    best = stored(near.groupBy("b").agg(F.max_by("a", "agree").alias("a")).select("a", "b"))
+    groups = stored(connected_components(_linked(best, texts, words, percent)))
+    untried = _apart(near.select("a", "b").join(best, ["a", "b"], "left_anti"), groups)
+    level = 0
+    while members is not None:
         level += 1
+        mixed_nodes = _mixed(members, groups)
         small = mixed_nodes.where(F.col("size") <= SMALL_NODE)
         large = mixed_nodes.where(F.col("size") > SMALL_NODE)
-        pairs = _close_pairs(small, values)
+        pairs = _close_pairs(small, sketches, agreeing)
+        if level == 1:
+            pairs = pairs.union(untried)
         if large.isEmpty():
             members = None
-        elif level > LEVELS:
-            pairs, members = pairs.union(_rest(large)), None
         else:
-            members = cut_lineage(_hubs(_branched(large, values)))
-            pairs = pairs.union(members.where("id != hub").select("hub", "id"))
+            if level > LEVELS:
+                members, more = None, _rest(large)
+            else:
+                members = stored(_hubs(_branched(large, values)))
+                more = _hub_pairs(members)
+            pairs = pairs.union(_promising(more, sketches, agreeing).select("a", "b"))
+        found = _linked(pairs, texts, words, percent)
+        groups = stored(connected_components(
+            found.union(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")))))
     return (sets.join(equal, ["k1", "k2", "n"], "left")
             .join(groups.withColumnRenamed("id", "entry"), "entry", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
@@ -190,33 +210,53 @@ def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
     tagged = members.join(groups, "id", "left").withColumn(
         "group", F.coalesce("component_id", "id")).drop("component_id")
     several = tagged.groupBy("node").agg(F.min("group").alias("first"), F.max("group").alias("last"))
-    return cut_lineage(tagged.join(several.where("first != last"), "node"))
+    return stored(tagged.join(several.where("first != last"), "node"))
 
 
-def _close_pairs(small: DataFrame, values: DataFrame) -> DataFrame:
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    return members.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose documents are in different groups so far."""
+    return (pairs.join(groups.toDF("a", "_a"), "a", "left").join(groups.toDF("b", "_b"), "b", "left")
+            .where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b"))
+
+
+def _promising(pairs: DataFrame, sketches: DataFrame, agreeing: int) -> DataFrame:
+    """``a, b, agree``: the pairs that share enough minwise values, before any text is read."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            agree = (_sketch_rows(batch.column(2)) == _sketch_rows(batch.column(3))).sum(axis=1)
+            whole = pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(agree.astype(np.int32))], ["a", "b", "agree"])
+            yield whole.filter(pa.array(agree >= agreeing))
+    return (pairs.distinct().join(sketches.toDF("a", "_a"), "a").join(sketches.toDF("b", "_b"), "b")
+            .select("a", "b", "_a", "_b").mapInArrow(run, "a long, b long, agree int"))
+
+
+def _close_pairs(small: DataFrame, sketches: DataFrame, agreeing: int) -> DataFrame:
     """Pairs of different groups within nodes of at most SMALL_NODE entries.
 
     All pairs are compared by their minwise values first, and those that agree on too few
-    for the similarity are left out. At 0.8, one pair in a million falls under the bound.
+    for the similarity are left out.
     """
-    lists = (small.select("node", "id", "group").join(values, "id").groupBy("node")
-             .agg(F.collect_list(F.struct("id", "group", "values")).alias("own")))
-    return lists.select("own").mapInArrow(_agreeing, "a long, b long")
-
-
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [np.zeros((0, 2), np.int64)]
-        for node in batch.column(0):
-            own = node.values
-            ids, groups = own.field("id").to_numpy(), own.field("group").to_numpy()
-            values = own.field("values").flatten().to_numpy().reshape(-1, VALUES)
-            for i in range(len(ids) - 1):
-                near = (values[i + 1:] == values[i]).sum(axis=1) >= MIN_AGREEING
-                near = i + 1 + np.flatnonzero(near & (groups[i + 1:] != groups[i]))
-                found.append(np.column_stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])]))
-        pairs = np.concatenate(found)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((0, 2), np.int64)]
+            for node in batch.column(0):
+                own = node.values
+                ids, groups = own.field("id").to_numpy(), own.field("group").to_numpy()
+                values = _sketch_rows(own.field("sketch"))
+                for i in range(len(ids) - 1):
+                    near = (values[i + 1:] == values[i]).sum(axis=1) >= agreeing
+                    near = i + 1 + np.flatnonzero(near & (groups[i + 1:] != groups[i]))
+                    found.append(np.column_stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])]))
+            pairs = np.concatenate(found)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
+    lists = (small.select("node", "id", "group").join(sketches, "id").groupBy("node")
+             .agg(F.collect_list(F.struct("id", "group", "sketch")).alias("own")))
+    return lists.select("own").mapInArrow(run, "a long, b long")
 
 
 def _branched(large: DataFrame, values: DataFrame) -> DataFrame:
