@@ -163,3 +163,11 @@ def customer_activity(df: DataFrame) -> DataFrame:
         F.coalesce(half_even(F.col("_sum")), F.lit(0.0)).alias("amount_sum"),
         half_even(mean).alias("amount_mean"),
         half_even(F.col("_std")).alias("amount_std"))
+
+
+def activity_overview(activity: DataFrame) -> DataFrame:
+    """One row: customers, and mean and maximum of their line counts and amounts."""
+    return activity.agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("lines").alias("mean_lines"), F.max("lines").alias("max_lines"),
+        F.avg("amount_sum").alias("mean_amount"), F.max("amount_sum").alias("max_amount"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import half_even, money_sum
+from cadence.operators.distributions import box_stats
 from cadence.operators.moments import column_moments
 from cadence.operators.ordering import exact_quantiles
 
@@ -246,3 +247,15 @@ def customer_lifecycle(lines: DataFrame, segments: DataFrame) -> DataFrame:
         F.when(F.col("_n") > 0, F.col("_sum").cast("double") / F.col("_n"))
         .alias("average_amount"),
         F.datediff("last_purchase", "first_purchase").cast("int").alias("lifecycle_days"))
+
+
+def segment_box_stats(segments: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Box statistics of monetary value and lifetime days per segment.
+
+    ``segments`` holds customer_key, segment and monetary; ``lifecycle`` the
+    lifecycle_days of the same customers. Customers without a value don't count.
+    """
+    measures = segments.select("customer_key", "segment", "monetary").join(
+        lifecycle.select("customer_key", "lifecycle_days"), "customer_key", "left")
+    return (box_stats(measures, ["monetary", "lifecycle_days"], "segment")
+            .withColumnsRenamed({"feature": "measure", "rows": "customers"}))

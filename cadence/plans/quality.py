@@ -62,6 +62,11 @@ def customer_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.customer_activity(customer_sales(spark, base_dir))
 
 
+def activity_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closing figures of the data-quality report: how active customers are overall."""
+    return quality.activity_overview(customer_activity(spark, base_dir))
+
+
 LOAD_SALES_LINES_SQL = """
 SELECT sales_order_number AS order_id, sales_order_line_number AS line_number, customer_key,
        product_key, currency_key, CAST(order_date AS DATE) AS order_day, order_date_key AS date_key,
@@ -181,3 +186,9 @@ SELECT customer_key, min(order_date) AS first_order, max(order_date) AS last_ord
        round_even(stddev_samp(sales_amount), 2) AS amount_std
 FROM cs GROUP BY customer_key
 """
+
+ACTIVITY_OVERVIEW_SQL = "WITH activity AS (" + CUSTOMER_ACTIVITY_SQL + """)
+SELECT count(*) AS customers, avg(lines) AS mean_lines, max(lines) AS max_lines,
+       avg(amount_sum) AS mean_amount, max(amount_sum) AS max_amount
+FROM activity
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import joins, segmentation as seg
+from cadence.operators.distributions import histogram
 from cadence.sources.warehouse import Warehouse
 
 #: The currency the segmentation runs on (the shop's Australian-dollar market).
@@ -31,6 +32,13 @@ def rfm_values(spark: SparkSession, base_dir: str,
     return seg.rfm_values(currency_sales(spark, base_dir, currency_key))
 
 
+def customer_value_histogram(spark: SparkSession, base_dir: str,
+                             currency_key: int = DEFAULT_CURRENCY, bins: int = 50) -> DataFrame:
+    """Customers per equal-width bin of monetary value, empty bins included."""
+    values = rfm_values(spark, base_dir, currency_key)
+    return histogram(values, ["monetary"], bins).select("bin", "lo", "hi", F.col("rows").alias("customers"))
+
+
 RFM_VALUES_SQL = """
 WITH l AS (
   SELECT customer_key, CAST(order_date AS DATE) AS d, sales_amount AS amount
@@ -115,3 +123,15 @@ def rfm_segmentation_job(spark: SparkSession, base_dir: str, out_dir: str | None
     write_table(seg.segment_seasonality(lines, segments), f"{out}/segment_seasonality")
     write_table(seg.customer_lifecycle(lines, segments), f"{out}/customer_lifecycle")
     return result
+
+CUSTOMER_VALUE_HISTOGRAM_SQL = "WITH v AS (" + RFM_VALUES_SQL + """),
+r AS (SELECT CASE WHEN min(monetary) = max(monetary) THEN min(monetary) - 0.5 ELSE min(monetary) END AS lo,
+             CASE WHEN min(monetary) = max(monetary) THEN max(monetary) + 0.5 ELSE max(monetary) END AS hi
+      FROM v HAVING count(*) > 0),
+b AS (SELECT CAST(i AS INTEGER) AS bin, r.lo + (i - 1) * ((r.hi - r.lo) / 50) AS lo,
+             r.lo + i * ((r.hi - r.lo) / 50) AS hi
+      FROM r, range(1, 51) t(i))
+SELECT bin, b.lo, b.hi, count(v.monetary) AS customers
+FROM b LEFT JOIN v ON (v.monetary >= b.lo OR bin = 1) AND (v.monetary < b.hi OR bin = 50)
+GROUP BY bin, b.lo, b.hi
+"""

@@ -40,6 +40,8 @@ CASES = [
     ("seasonal_rule_summary", rules.seasonal_rule_summary, rules.SEASONAL_RULE_SUMMARY_SQL),
     ("item_correlation", rules.item_correlation, rules.ITEM_CORRELATION_SQL),
     ("subcategory_rules", rules.subcategory_rules, rules.SUBCATEGORY_RULES_SQL),
+    ("activity_overview", quality.activity_overview, quality.ACTIVITY_OVERVIEW_SQL),
+    ("customer_value_histogram", rfm.customer_value_histogram, rfm.CUSTOMER_VALUE_HISTOGRAM_SQL),
     ("cohort_retention", cohorts.cohort_retention, cohorts.COHORT_RETENTION_SQL),
     ("purchase_gaps", cohorts.purchase_gaps, cohorts.PURCHASE_GAPS_SQL),
 ]
