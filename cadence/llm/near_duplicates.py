@@ -9,11 +9,12 @@ once in 80,000; more similar pairs are missed less.
 
 Documents with equal sets are one entry from the start. In every node the entries
 are first compared with the node's smallest one. Only nodes that still hold
-entries of several groups are looked at again: small ones compare all entries of
-different groups by their minwise values, large ones branch deeper. A thousand near copies so cost a
-thousand comparisons, not half a million. Nodes that stay large and mixed at the
-last level compare every entry outside the node's first group with the node, so
-nothing is capped. Each link is confirmed on the full sets of both texts.
+entries of several groups are looked at again: the entries outside the node's
+largest group are compared with the whole node by their minwise values. A thousand
+near copies so cost a thousand comparisons, not half a million. Nodes with many
+entries outside that group branch deeper first; at the last level they are compared
+whatever their number, so nothing is capped. Each link is confirmed on the full
+sets of both texts.
 """
 
 from __future__ import annotations
@@ -32,10 +33,12 @@ from cadence.llm.text import NOT_BLANK, mixed, pieces, shingles
 from cadence.llm.texts_by_id import with_texts
 
 VALUES, TREES, START_DEPTH = 64, 4, 3
-#: Nodes up to this size compare all their entries that aren't linked yet.
-SMALL_NODE = 256
-#: Levels below the start at which large mixed nodes still branch.
+#: Nodes with more entries than this outside their largest group branch.
+MANY_OUTSIDE = 1024
+#: Levels below the start at which such nodes still branch.
 LEVELS = 4
+#: Entries that one row holds while nodes are compared.
+BLOCK = 256
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(1, 1 << 63, VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -140,8 +143,7 @@ def _confirm(size: int, percent: int):
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    pairs = stored(pairs.distinct())
-    return stored(with_texts(pairs, texts).mapInArrow(_confirm(size, percent), "a long, b long"))
+    return with_texts(pairs, texts).mapInArrow(_confirm(size, percent), "a long, b long")
 
 
 def _hubs(members: DataFrame) -> DataFrame:
@@ -174,29 +176,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(_hubs(entries.select("id", F.explode("nodes").alias("node"))))
     near = stored(_promising(_hub_pairs(members), sketches, agreeing))
     best = stored(near.groupBy("b").agg(F.max_by("a", "agree").alias("a")).select("a", "b"))
-    groups = stored(connected_components(_linked(best, texts, words, percent)))
+    groups = connected_components(_linked(best, texts, words, percent))
     untried = _apart(near.select("a", "b").join(best, ["a", "b"], "left_anti"), groups)
     level = 0
     while members is not None:
         level += 1
         mixed_nodes = _mixed(members, groups)
-        small = mixed_nodes.where(F.col("size") <= SMALL_NODE)
-        large = mixed_nodes.where(F.col("size") > SMALL_NODE)
-        pairs = _close_pairs(small, sketches, agreeing)
+        branching = mixed_nodes.where(F.col("outside") > MANY_OUTSIDE)
+        if level > LEVELS or branching.isEmpty():
+            members, pairs = None, _close_pairs(mixed_nodes, sketches, agreeing)
+        else:
+            members = stored(_hubs(_branched(branching, values)))
+            pairs = _close_pairs(mixed_nodes.where(F.col("outside") <= MANY_OUTSIDE), sketches, agreeing).union(
+                _promising(_hub_pairs(members), sketches, agreeing).select("a", "b"))
         if level == 1:
             pairs = pairs.union(untried)
-        if large.isEmpty():
-            members = None
-        else:
-            if level > LEVELS:
-                members, more = None, _rest(large)
-            else:
-                members = stored(_hubs(_branched(large, values)))
-                more = _hub_pairs(members)
-            pairs = pairs.union(_promising(more, sketches, agreeing).select("a", "b"))
-        found = _linked(pairs, texts, words, percent)
-        groups = stored(connected_components(
-            found.union(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")))))
+        found = _linked(stored(pairs.distinct()), texts, words, percent)
+        groups = connected_components(found.union(groups.toDF("a", "b")))
     return (sets.join(equal, ["k1", "k2", "n"], "left")
             .join(groups.withColumnRenamed("id", "entry"), "entry", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
@@ -206,11 +202,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of the nodes that hold entries of more than one group."""
+    """Members of the nodes that hold several groups, with the largest one and the number outside it."""
     tagged = members.join(groups, "id", "left").withColumn(
         "group", F.coalesce("component_id", "id")).drop("component_id")
-    several = tagged.groupBy("node").agg(F.min("group").alias("first"), F.max("group").alias("last"))
-    return stored(tagged.join(several.where("first != last"), "node"))
+    parts = (tagged.groupBy("node", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("node")
+             .agg(F.max_by("group", F.struct("n", "group")).alias("main"),
+                  (F.sum("n") - F.max("n")).alias("outside")))
+    return stored(tagged.join(parts.where("outside > 0"), "node"))
 
 
 def _hub_pairs(members: DataFrame) -> DataFrame:
@@ -235,41 +233,40 @@ def _promising(pairs: DataFrame, sketches: DataFrame, agreeing: int) -> DataFram
             .select("a", "b", "_a", "_b").mapInArrow(run, "a long, b long, agree int"))
 
 
-def _close_pairs(small: DataFrame, sketches: DataFrame, agreeing: int) -> DataFrame:
-    """Pairs of different groups within nodes of at most SMALL_NODE entries.
+def _close_pairs(nodes: DataFrame, sketches: DataFrame, agreeing: int) -> DataFrame:
+    """Pairs of different groups that share enough minwise values, of all within each node.
 
-    All pairs are compared by their minwise values first, and those that agree on too few
-    for the similarity are left out.
+    Only entries outside a node's largest group are compared with the node. Both sides
+    come in blocks, so that no row holds a whole node.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros((0, 2), np.int64)]
-            for node in batch.column(0):
-                own = node.values
-                ids, groups = own.field("id").to_numpy(), own.field("group").to_numpy()
-                values = _sketch_rows(own.field("sketch"))
-                for i in range(len(ids) - 1):
-                    near = (values[i + 1:] == values[i]).sum(axis=1) >= agreeing
-                    near = i + 1 + np.flatnonzero(near & (groups[i + 1:] != groups[i]))
-                    found.append(np.column_stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])]))
+            for outside, node in zip(batch.column(0), batch.column(1)):
+                ids, groups, values = _entries(node)
+                for one, group, value in zip(*_entries(outside)):
+                    near = ids[((values == value).sum(axis=1) >= agreeing) & (groups != group)]
+                    found.append(np.column_stack([np.minimum(near, one), np.maximum(near, one)]))
             pairs = np.concatenate(found)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
-    lists = (small.select("node", "id", "group").join(sketches, "id").groupBy("node")
-             .agg(F.collect_list(F.struct("id", "group", "sketch")).alias("own")))
-    return lists.select("own").mapInArrow(run, "a long, b long")
 
+    def blocks(rows: DataFrame, size: str, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.ceil(F.col(size) / BLOCK))
+        return (rows.groupBy("node", block.alias("_block"))
+                .agg(F.collect_list(F.struct("id", "group", "sketch")).alias(name)).drop("_block"))
+    entries = nodes.join(sketches, "id")
+    return (blocks(entries.where("group != main"), "outside", "others").join(blocks(entries, "size", "own"), "node")
+            .select("others", "own").mapInArrow(run, "a long, b long"))
+
+
+def _entries(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    own = block.values
+    return own.field("id").to_numpy(), own.field("group").to_numpy(), _sketch_rows(own.field("sketch"))
 
-def _branched(large: DataFrame, values: DataFrame) -> DataFrame:
+
+def _branched(nodes: DataFrame, values: DataFrame) -> DataFrame:
     """Two children of each node, each by a minwise value at a position that the node chooses."""
     place = F.pmod(F.xxhash64("node", "branch"), F.lit(VALUES)).cast("int")
-    return (large.select("node", "id").join(values, "id")
+    return (nodes.select("node", "id").join(values, "id")
             .withColumn("branch", F.explode(F.array(F.lit(0), F.lit(1))))
             .select("id", F.xxhash64("node", "branch", F.get("values", place)).alias("node")))
-
-
-def _rest(large: DataFrame) -> DataFrame:
-    """What lies outside a node's first group, with all entries of other groups in the node."""
-    outside = large.where("group != first").select("node", F.col("id").alias("x"),
-                                                   F.col("group").alias("g"))
-    return (outside.join(large.select("node", "id", "group"), "node").where("g != group")
-            .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")))
