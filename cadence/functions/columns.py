@@ -29,16 +29,6 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def zero_if_null_ratio(num: Column, den: Column) -> Column:
-    """``num / den``, or 0 when the denominator is 0 or null."""
-    return F.coalesce(safe_ratio(num, den), F.lit(0.0))
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole days from ``earlier`` to ``later`` (calendar dates)."""
-    return F.datediff(F.to_date(later), F.to_date(earlier))
-
-
 def pearson_r(x: Column, y: Column) -> Column:
     """Aggregate: Pearson r over rows where both are non-null.
 
@@ -61,8 +51,3 @@ def half_even(col: Column, scale: int = 2) -> Column:
 def money_sum(col: Column) -> Column:
     """Exact decimal sum of a money column (null when no non-null value)."""
     return F.sum(col.cast("decimal(38,4)"))
-
-
-def in_half_open(col: Column, start: Column, end: Column) -> Column:
-    """``start <= col < end``."""
-    return (col >= start) & (col < end)

@@ -21,7 +21,6 @@ Exact interpolated quantiles are built on top: values are first collapsed to
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -198,11 +197,6 @@ def quantiles_from_histogram(hist: DataFrame, probs: Sequence[float], names: Seq
     return spark.createDataFrame([tuple(r) for r in picked], schema)
 
 
-def log_buckets_for(rows: int, per_bucket: int = 1_000_000) -> int:
-    """A bucket count that keeps about ``per_bucket`` rows in each window task."""
-    return max(8, int(math.ceil(rows / per_bucket)))
-
-
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
     """1-based rank in a total order over several columns, computed distributedly.
