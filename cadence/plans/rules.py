@@ -47,7 +47,7 @@ def seasonal_rules_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     Writes ``<out>/rules/season=<S>/`` (one CSV per season, item sets joined
     as text, all interest measures) and ``<out>/basket_stats/``. Without
     ``out_dir`` the outputs go to a new folder under the cluster's checkpoint
-    folder. Returns the rules table, read back from what was written.
+    folder. Returns the rules table.
     """
     out = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/seasonal-rules-{uuid.uuid4().hex}"
     lines = _lines(spark, base_dir)
@@ -56,7 +56,7 @@ def seasonal_rules_job(spark: SparkSession, base_dir: str, out_dir: str | None =
                                  min_confidence).persist()
     metrics = bk.rule_metrics(rules)
     full = rules.join(metrics, ["season", "antecedents", "consequents"])
-    write_table(full, f"{out}/rules", partition_by=("season",))
+    write_table(full.repartition("season"), f"{out}/rules", partition_by=("season",))
     write_table(bk.basket_stats(lines), f"{out}/basket_stats")
     baskets.unpersist()
     return rules
