@@ -2,8 +2,9 @@
 
 Ratings are ordered grades. One weight per hashed feature gives a text a score ``s``, and
 ordered thresholds cut the scores into grades: ``P(grade >= k) = sigmoid(s - t_k)``.
-All grades share the weights, so rare grades learn from the others. Selection uses the
-expected grade or the probability of reaching a grade.
+All grades share the weights, so rare grades learn from the others. Every feature has a weight;
+the less its frequency differs between grades, the more the penalty shrinks it. Selection uses
+the expected grade or the probability of reaching a grade.
 
 Features are the distinct words and word stems of the whole text, its runs of signs, and its shares of
 repeated words and of capitals in steps.
@@ -27,9 +28,8 @@ BITS = 18
 STEM_BYTES = 4
 #: Labelled texts that a fit uses at most, chosen by the hash of their ids.
 MAX_TRAINING_TEXTS = 12_000
-#: Only features this many standard errors more or less frequent above some grade have a weight.
-MIN_DEVIATION = 8.0
-STEPS, RATE, PENALTY = 300, 0.1, 1e-5
+#: The penalty counts as this share of one text, so it fades as labelled texts are added.
+STEPS, RATE, PENALTY = 300, 0.1, 0.1
 CAPITALS = byte_class(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 LETTER = CAPITALS | byte_class(b"abcdefghijklmnopqrstuvwxyz0123456789" + bytes(range(128, 256)))
 
@@ -67,21 +67,25 @@ class OrdinalModel:
 
 
 def fit_ordinal(texts: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
-    """Fit weights and thresholds by full-batch gradient steps; the same input gives the same model."""
+    """Fit weights and thresholds by full-batch gradient steps; the same input gives the same model.
+
+    Every text has at least one feature.
+    """
     n, levels = len(texts), int(grades.max()) if len(grades) else 0
     weights = np.zeros(1 << BITS)
     if levels == 0:
         return OrdinalModel(weights.astype(np.float32), np.zeros(0))
     flat, ends = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
-    usable, column = _telling(flat, np.repeat(grades, np.diff(ends)), grades), np.full(1 << BITS, -1)
-    column[usable] = np.arange(len(usable))
-    keep = column[flat] >= 0
-    columns, row = column[flat][keep], np.repeat(np.arange(n), np.diff(ends))[keep]
+    usable, columns = np.unique(flat, return_inverse=True)
+    row = np.repeat(np.arange(n), np.diff(ends))
+    scale = _scales(columns, grades[row], grades)
+    row = row[np.argsort(columns, kind="stable")]
+    begins = np.cumsum(np.bincount(columns)) - np.bincount(columns)
     share = np.array([(grades >= k).mean() for k in range(1, levels + 1)]).clip(1e-6, 1 - 1e-6)
     params = np.concatenate([np.zeros(len(usable)), -np.log(share / (1 - share))])
     mean, spread = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, STEPS + 1):
-        score = np.bincount(row, params[columns], n)
+        score = np.add.reduceat((scale * params[:len(usable)])[columns], ends[:-1])
         edges = np.concatenate([[-np.inf], np.sort(params[len(usable):]), [np.inf]])
         above = 1 / (1 + np.exp(-np.clip(score[:, None] - edges, -40, 40)))
         low = np.take_along_axis(above, grades[:, None], 1)[:, 0]
@@ -89,26 +93,31 @@ def fit_ordinal(texts: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
         likely = np.maximum(low - high, 1e-12)
         by_low, by_high = low * (1 - low) / likely, high * (1 - high) / likely
         slope = np.zeros_like(params)
-        slope[:len(usable)] = (np.bincount(columns, (by_high - by_low)[row], len(usable)) / n
-                               + PENALTY * params[:len(usable)])
+        slope[:len(usable)] = (scale * np.add.reduceat((by_high - by_low)[row], begins)
+                               + PENALTY * params[:len(usable)]) / n
         for k in range(1, levels + 1):
             slope[len(usable) + k - 1] = (by_low[grades == k].sum() - by_high[grades == k - 1].sum()) / n
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
-        params -= RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
-    weights[usable] = params[:len(usable)]
+        rate = RATE * (1 - step / (STEPS + 1))
+        params -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
+    weights[usable] = scale * params[:len(usable)]
     return OrdinalModel(weights.astype(np.float32), np.sort(params[len(usable):]))
 
 
-def _telling(flat: np.ndarray, grade: np.ndarray, grades: np.ndarray) -> np.ndarray:
-    """Features whose texts reach some grade more or less often than chance explains."""
-    seen = np.bincount(flat, minlength=1 << BITS)
-    telling = np.zeros(1 << BITS, bool)
+def _scales(columns: np.ndarray, grade: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """Step width of each feature's weight, from how far its texts' grades are from chance.
+
+    Each grade is told from all better ones. The distance counts in standard errors and relative to the
+    most telling feature of that grade, so that rare words of a rare grade count in small tables too.
+    """
+    strength = np.zeros(int(columns.max()) + 1)
     for k in range(1, int(grades.max()) + 1):
-        share = (grades >= k).mean()
-        reached = np.bincount(flat[grade >= k], minlength=1 << BITS)
-        error = np.sqrt(seen * share * (1 - share) + 1)
-        telling |= np.abs(reached - seen * share) >= MIN_DEVIATION * error
-    return np.flatnonzero(telling)
+        share = (grades >= k).sum() / max(1, (grades >= k - 1).sum())
+        seen = np.bincount(columns[grade >= k - 1], minlength=len(strength))
+        reached = np.bincount(columns[grade >= k], minlength=len(strength))
+        distance = np.abs(reached - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
+        strength = np.maximum(strength, distance / max(distance.max(), 1e-12))
+    return 2 * strength ** 2
 
 
 def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text",
