@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre
 section select summary table tbody td tfoot th thead tr ul button label textarea caption""".split())
-#: Never text of a page.
-HIDDEN = frozenset("head title script style noscript template svg math iframe object canvas audio video datalist".split())
+#: Never text of a page. A head may lack its end tag and holds no other text, so it needs no entry.
+HIDDEN = frozenset("title script style noscript template svg math iframe object canvas audio video datalist".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An element that begins ends an open one of these, up to the container named second.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -115,7 +115,7 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag == self.hidden or (self.hidden in ("head", "title") and tag == "head"):
+            if tag == self.hidden or (tag == "head" and len(self.open) <= 2):
                 self.hidden = ""
         elif tag == "a":
             self.links = 0
