@@ -51,3 +51,18 @@ def half_even(col: Column, scale: int = 2) -> Column:
 def money_sum(col: Column) -> Column:
     """Exact decimal sum of a money column (null when no non-null value)."""
     return F.sum(col.cast("decimal(38,4)"))
+
+
+def exact_ratio(num: Column, den: Column) -> Column:
+    """A struct that sorts and compares as the exact fraction of two whole numbers.
+
+    Holds the whole part and 36 decimals by long division. Fractions whose denominators are
+    below 10^18 differ earlier, so neither rounding nor the order of operations can make
+    equal fractions differ or different ones tie. ``den`` must be positive, ``num`` not negative.
+    """
+    left, q = num.cast("decimal(19, 0)"), den.cast("decimal(19, 0)")
+    parts = [F.call_function("div", left, q)]
+    for _ in range(2):
+        left = (left % q).cast("decimal(19, 0)") * F.lit(10 ** 18).cast("decimal(19, 0)")
+        parts.append(F.call_function("div", left, q))
+    return F.struct(*[part.alias(f"part{i}") for i, part in enumerate(parts)])

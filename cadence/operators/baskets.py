@@ -23,7 +23,7 @@ MIN_CONFIDENCE = 0.3
 LABEL_SEPARATOR = ", "
 #: Frequent item sets per season are few (the threshold is relative); their
 #: table is broadcast to the rule joins behind this row check.
-MAX_ITEMSETS = 5_000_000
+MAX_ITEMSETS = 50_000
 
 
 def with_season(lines: DataFrame, date_col: str = "order_day") -> DataFrame:
@@ -90,9 +90,18 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT,
     return cut_lineage(result)
 
 
+RULE_COLUMNS = ["season", "antecedents", "consequents", "antecedent_support", "consequent_support",
+                "support", "confidence", "lift"]
+
+
 def association_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE
                       ) -> DataFrame:
-    """Every rule A -> C from a frequent set S = A ∪ C, with confidence filter.
+    """Every rule A -> C from a frequent set S = A ∪ C, with confidence filter."""
+    return counted_rules(itemsets, min_confidence).select(RULE_COLUMNS)
+
+
+def counted_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Rules with the basket counts behind their measures (``count``, ``antecedent_count``, ``consequent_count``).
 
     Each set of size k yields its 2^k - 2 splits; the supports of both sides
     come from the item-set table itself (subsets of frequent sets are
@@ -100,28 +109,27 @@ def association_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENC
     """
     sets = itemsets.where(F.col("size") >= 2)
     masks = F.sequence(F.lit(1), F.expr("CAST(pow(2, size) AS INT) - 2"))
-    split = sets.select("season", F.col("items").alias("_all"),
-                        F.col("support").alias("support"),
+    split = sets.select("season", F.col("items").alias("_all"), "support", "count",
                         F.explode(masks).alias("_mask"))
 
     def side(bit: int) -> Column:
         return F.expr(f"filter(_all, (x, i) -> ((_mask >> i) & 1) = {bit})")
 
-    split = split.select("season", "support", side(1).alias("antecedents"),
+    split = split.select("season", "support", "count", side(1).alias("antecedents"),
                          side(0).alias("consequents"))
-    lookup = bounded_broadcast(itemsets.select("season", "items", "support"), MAX_ITEMSETS)
-    ante = lookup.select("season", F.col("items").alias("antecedents"),
-                         F.col("support").alias("antecedent_support"))
-    cons = lookup.select("season", F.col("items").alias("consequents"),
-                         F.col("support").alias("consequent_support"))
-    rules = (split.join(ante, ["season", "antecedents"])
-             .join(cons, ["season", "consequents"]))
+    lookup = bounded_broadcast(itemsets.select("season", "items", "support", "count"), MAX_ITEMSETS)
+
+    def known(name: str) -> DataFrame:
+        return lookup.select("season", F.col("items").alias(f"{name}s"), F.col("support").alias(f"{name}_support"),
+                             F.col("count").alias(f"{name}_count"))
+
+    rules = (split.join(known("antecedent"), ["season", "antecedents"])
+             .join(known("consequent"), ["season", "consequents"]))
     s, a, c = F.col("support"), F.col("antecedent_support"), F.col("consequent_support")
     return (rules.withColumn("confidence", s / a)
             .where(F.col("confidence") >= min_confidence)
             .withColumn("lift", s / (a * c))
-            .select("season", "antecedents", "consequents", "antecedent_support",
-                    "consequent_support", "support", "confidence", "lift"))
+            .select(*RULE_COLUMNS, "count", "antecedent_count", "consequent_count"))
 
 
 def rule_metrics(rules: DataFrame) -> DataFrame:

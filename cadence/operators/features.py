@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cadence.functions.columns import money_sum
 from cadence.operators.ordering import exact_quantiles
 from cadence.session import cut_lineage
-from cadence.sources.warehouse import bounded_broadcast, customers_from
+from cadence.sources.warehouse import customers_from
 
 #: Category codes sent to every executor; more are joined by a shuffle.
 MAX_SENT_CODES = 100_000
@@ -29,6 +29,10 @@ MIN_HISTORY_DAYS = 365
 CATEGORY_COLUMNS = ["gender", "english_education", "english_occupation",
                     "house_owner_flag", "commute_distance"]
 
+#: Customer attributes that features take over unchanged.
+STATIC_COLUMNS = ["yearly_income", "total_children", "number_children_at_home", "number_cars_owned",
+                  *CATEGORY_COLUMNS]
+
 #: The 31 churn features, in the order the feature table lays them out.
 FEATURE_COLUMNS = [
     "yearly_income", "total_children", "number_children_at_home", "number_cars_owned",
@@ -125,13 +129,14 @@ def static_features(dim_customer: DataFrame, fact: DataFrame, cutoff: dt.date,
     cust = customers_from(dim_customer)
     keys = history if history is not None else history_keys(fact, cutoff)
     with_history = cust.join(keys, "customer_key", "left_semi")
-    c = F.lit(cutoff)
-    return with_history.select(
-        "customer_key", "yearly_income", "total_children", "number_children_at_home",
-        "number_cars_owned", "gender", "english_education", "english_occupation",
-        "house_owner_flag", "commute_distance",
-        F.datediff(c, "date_first_purchase").cast("int").alias("days_since_first_purchase"),
-        F.datediff(c, "birth_date").cast("int").alias("customer_age_days"))
+    return with_history.select("customer_key", *static_measures(F.lit(cutoff)))
+
+
+def static_measures(cutoff: Column) -> list[Column]:
+    """Demographic attributes, days since the first purchase and age, as of ``cutoff``."""
+    return [*[F.col(c) for c in STATIC_COLUMNS],
+            F.datediff(cutoff, "date_first_purchase").cast("int").alias("days_since_first_purchase"),
+            F.datediff(cutoff, "birth_date").cast("int").alias("customer_age_days")]
 
 
 def behaviour_features(fact: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -156,16 +161,25 @@ def behaviour_features(fact: DataFrame, cutoff: dt.date) -> DataFrame:
         money_sum(F.when(in6, F.col("amount"))).alias("_sum6"),
         F.count_if(in12).alias("recent_12m_orders"),
         money_sum(F.when(in12, F.col("amount"))).alias("_sum12"))
+    return behaviour_measures(agg, c)
+
+
+def behaviour_measures(sums: DataFrame, cutoff: Column, keys: tuple[str, ...] = ("customer_key",)
+                       ) -> DataFrame:
+    """Purchase and recent-activity features from per-customer counts, sums and dates.
+
+    ``cutoff`` is a literal or a column, so the sums of several cutoffs can be turned at once.
+    """
     total = F.coalesce(F.col("_sum").cast("double"), F.lit(0.0))
     a6 = F.coalesce(F.col("_sum6").cast("double"), F.lit(0.0))
     a12 = F.coalesce(F.col("_sum12").cast("double"), F.lit(0.0))
     o6, o12 = F.col("recent_6m_orders"), F.col("recent_12m_orders")
-    out = agg.select(
-        "customer_key", F.col("total_orders").cast("long").alias("total_orders"),
+    out = sums.select(
+        *keys, F.col("total_orders").cast("long").alias("total_orders"),
         total.alias("total_amount"),
         (total / F.col("total_orders")).alias("avg_order_value"),
-        F.datediff(c, "_last").cast("int").alias("last_order_days"),
-        F.datediff(c, "_first").cast("int").alias("first_order_days"),
+        F.datediff(cutoff, "_last").cast("int").alias("last_order_days"),
+        F.datediff(cutoff, "_first").cast("int").alias("first_order_days"),
         F.coalesce(F.col("_std"), F.lit(0.0)).alias("amount_std"),
         o6.cast("long").alias("recent_6m_orders"), a6.alias("recent_6m_amount"),
         o12.cast("long").alias("recent_12m_orders"), a12.alias("recent_12m_amount"),
@@ -255,14 +269,16 @@ def encode_categories(static: DataFrame, cols: list[str] = CATEGORY_COLUMNS,
     """Add ``<col>_encoded`` for each text attribute (see :func:`category_codes`).
 
     Each column is joined to its part of the code table, which is broadcast if it is small
-    and shuffled otherwise, so any number of values can be encoded.
+    and shuffled otherwise, so any number of values can be encoded. A value without a code
+    gets null.
     """
     codes = cut_lineage(codes if codes is not None else category_codes(static, cols))
+    few = codes.count() <= MAX_SENT_CODES
     out = static
     for c in cols:
         own = codes.where(F.col("column_name") == c).select(
             F.col("value").alias("_value"), F.col("code").alias(f"{c}_encoded"))
-        out = (out.join(bounded_broadcast(own, MAX_SENT_CODES),
+        out = (out.join(F.broadcast(own) if few else own,
                         F.coalesce(F.col(c), F.lit("None")) == F.col("_value"), "left").drop("_value"))
     return out
 
@@ -284,22 +300,16 @@ def feature_table(dim_customer: DataFrame, fact: DataFrame, cutoff: dt.date) ->
     encoded = encode_categories(static)
     joined = (encoded.join(behaviour, "customer_key", "inner")
               .join(scores.select("customer_key", "rfm_score"), "customer_key", "inner"))
-    return joined.select(
-        "customer_key",
-        "yearly_income", "total_children", "number_children_at_home", "number_cars_owned",
-        "days_since_first_purchase", "customer_age_days",
-        "total_orders", "total_amount", "avg_order_value", "last_order_days",
-        "first_order_days", "order_frequency", "amount_std", "amount_cv",
-        F.col("last_order_days").alias("rfm_recency"),
-        F.col("total_orders").alias("rfm_frequency"),
-        F.col("total_amount").alias("rfm_monetary"),
-        "rfm_score",
-        "recent_6m_orders", "recent_6m_amount", "recent_12m_orders", "recent_12m_amount",
-        "trend_6m_vs_12m_orders", "trend_6m_vs_12m_amount",
-        F.lit(0).cast("int").alias("is_new_customer"),
-        F.coalesce(F.col("days_since_first_purchase"), F.lit(0)).cast("int")
-        .alias("customer_lifetime_days"),
-        *[f"{c}_encoded" for c in CATEGORY_COLUMNS])
+    return joined.select("customer_key", *feature_columns())
+
+
+def feature_columns() -> list[Column]:
+    """The 31 features in order, from encoded static attributes, behaviour and the RFM score."""
+    derived = {
+        "rfm_recency": F.col("last_order_days"), "rfm_frequency": F.col("total_orders"),
+        "rfm_monetary": F.col("total_amount"), "is_new_customer": F.lit(0).cast("int"),
+        "customer_lifetime_days": F.coalesce(F.col("days_since_first_purchase"), F.lit(0)).cast("int")}
+    return [derived.get(c, F.col(c)).alias(c) for c in FEATURE_COLUMNS]
 
 
 def churn_labels(dim_customer: DataFrame, fact: DataFrame, cutoff: dt.date,

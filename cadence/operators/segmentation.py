@@ -89,20 +89,17 @@ def standardize(df: DataFrame, cols, fit_on: DataFrame | None = None,
     A constant column (sd 0) is only centred. Nulls stay null. The statistics
     are one small row per column, applied as literals.
     """
-    source = fit_on if fit_on is not None else df
-    stats = column_moments(source, list(cols))
-    out = df
-    for c in cols:
-        mean, sd, _ = stats[c]
-        x = F.col(c).cast("double")
+    return scale(df, column_moments(fit_on if fit_on is not None else df, list(cols)), suffix)
+
+
+def scale(df: DataFrame, moments: dict[str, tuple], suffix: str = "_z") -> DataFrame:
+    """Standardize the columns named in ``moments``, a map to mean, population sd and more."""
+    def z(c: str) -> Column:
+        mean, sd = moments[c][:2]
         if mean is None:
-            z = F.lit(None).cast("double")
-        elif sd is None or sd == 0:
-            z = x - F.lit(mean)
-        else:
-            z = (x - F.lit(mean)) / F.lit(sd)
-        out = out.withColumn(f"{c}{suffix}", z)
-    return out
+            return F.lit(None).cast("double")
+        return (F.col(c).cast("double") - F.lit(mean)) / F.lit(sd or 1.0)
+    return df.withColumns({f"{c}{suffix}": z(c) for c in moments})
 
 
 def kmeans_segments(rfm: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 300,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +95,18 @@ def expanding_window_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     return ml.expanding_window_cv(_split(spark, base_dir), fe.FEATURE_COLUMNS)
 
 
+def compare_candidates(design: ml.Design, fitted: dict[str, tuple[object, float]]) -> DataFrame:
+    """Test metrics of each fitted candidate, the winner marked; every model scores the test rows once."""
+    test = design.rows.where(F.col("split") == "test")
+    scored = [ml.score(model, design, test).select(
+        F.lit(name).alias("model"), F.col("churn").alias("label"), F.col("probability").alias("score"), "prediction")
+        for name, (model, _) in fitted.items()]
+    fits = test.sparkSession.createDataFrame(
+        [(name, float(seconds), i) for i, (name, (_, seconds)) in enumerate(fitted.items())],
+        "model string, fit_seconds double, candidate int")
+    return cut_lineage(ev.compare_models(cut_lineage(reduce(DataFrame.unionByName, scored)), fits))
+
+
 @dataclass
 class ChurnRun:
     """Everything one churn run produced (tables are lazy or persisted)."""
@@ -117,16 +130,7 @@ def run_churn(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     design = ml.prepare(split, fe.FEATURE_COLUMNS)
     fitted = ml.fit_candidates(design)
 
-    test = design.rows.where(F.col("split") == "test")
-    per_model, fit_rows = None, []
-    for i, (name, (model, seconds)) in enumerate(fitted.items()):
-        scored = ml.score(model, design, test).select(
-            F.lit(name).alias("model"), F.col("churn").alias("label"),
-            F.col("probability").alias("score"), "prediction")
-        per_model = scored if per_model is None else per_model.unionByName(scored)
-        fit_rows.append((name, float(seconds), i))
-    fits = spark.createDataFrame(fit_rows, "model string, fit_seconds double, candidate int")
-    comparison = cut_lineage(ev.compare_models(per_model, fits))
+    comparison = compare_candidates(design, fitted)
     best = comparison.where("winner").select("model", "auc").first()
     winner, best_auc = best["model"], best["auc"]
 

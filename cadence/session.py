@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 #: Settings every cadence session runs with. Adaptive execution re-plans joins
 #: and coalesces small shuffle partitions at run time; skew-join handling splits
 #: a hot customer or order key across tasks; UTC keeps day arithmetic stable.
+#: Streams keep their state on disk, so it may outgrow an executor's memory.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,9 +1,7 @@
 """Streaming jobs that keep sales tables current as order lines arrive.
 
-Each job is a Structured Streaming aggregation in update mode: the engine
-keeps per-key state in its checkpoint, so a restart resumes after the last
-committed micro-batch without counting any line twice. Updated rows are
-written per micro-batch into a folder named by the batch id (a replayed
-batch overwrites its own folder), and the current table is the latest row
-per key.
+Each job is a Structured Streaming query that resumes after its last committed micro-batch, so
+no line counts twice. Sums per key live in the query's state, which is kept on disk. Updated
+rows are written per micro-batch and merged into a base table from time to time
+(:mod:`cadence.streaming.common`).
 """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cadence.streaming.common import latest_rows, run_updates
+from cadence.streaming.common import latest_rows, newest_rows, run_updates
 
 CUSTOMER_STATE_SCHEMA = T.StructType([
     T.StructField("customer_key", T.LongType()),
@@ -35,7 +35,7 @@ def customer_updates(lines: DataFrame, currency_key: int = 6) -> DataFrame:
 def start(lines: DataFrame, out_dir: str, checkpoint: str, currency_key: int = 6,
           available_now: bool = True) -> StreamingQuery:
     return run_updates(customer_updates(lines, currency_key), out_dir, checkpoint,
-                       available_now)
+                       newest_rows(["customer_key"]), available_now)
 
 
 def current(spark: SparkSession, out_dir: str) -> DataFrame:

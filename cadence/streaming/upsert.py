@@ -1,54 +1,29 @@
 """A current table of order lines merged from load batches.
 
-One row per (order number, line number): the row with the latest
-``loaded_at`` wins, then the larger sales amount (null lowest), then the
-larger tax; exact repeats collapse. The merge is a streaming aggregate in
-update mode whose state holds the winning row per line, so applying the
-batches one by one, or after a restart, equals processing them at once.
+One row per (order number, line number), chosen by the total order of
+:mod:`cadence.operators.order_lines`. A batch is reduced to its own winners, written, and
+merged with what is known. The winner is a maximum, so applying the batches one by one, or one
+of them twice after a restart, equals processing all rows at once, and the stream needs no
+state of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cadence.streaming.common import latest_rows, run_updates
-
-KEY = ["sales_order_number", "sales_order_line_number"]
-
-LINE_COLUMNS = [
-    "sales_order_number", "sales_order_line_number", "customer_key", "product_key",
-    "currency_key", "order_date_key", "order_date", "ship_date", "order_quantity",
-    "unit_price", "extended_amount", "discount_amount", "sales_amount", "tax_amt",
-    "freight", "carrier_tracking_number", "loaded_at",
-]
-
-
-def _winner(df: DataFrame):
-    rest = [c for c in LINE_COLUMNS if c not in KEY]
-    rank = F.struct(F.col("loaded_at"), F.col("sales_amount"), F.col("tax_amt"))
-    return F.max_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_row"), rest
-
-
-def line_updates(lines: DataFrame) -> DataFrame:
-    """Streaming winning row per order line (update mode)."""
-    row, rest = _winner(lines)
-    return lines.groupBy(*KEY).agg(row).select(*KEY, *[F.col(f"_row.{c}") for c in rest])
+from cadence.operators.order_lines import LINE_COLUMNS, current_lines
+from cadence.streaming.common import MERGE_EVERY, known_rows, run_updates
 
 
 def start(lines: DataFrame, out_dir: str, checkpoint: str,
-          available_now: bool = True) -> StreamingQuery:
-    return run_updates(line_updates(lines), out_dir, checkpoint, available_now)
+          available_now: bool = True, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    return run_updates(lines.select(LINE_COLUMNS), out_dir, checkpoint, current_lines, available_now,
+                       mode="append", merge_every=merge_every)
 
 
 def current(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
     """The merged table as of the last committed micro-batch."""
-    return latest_rows(spark, out_dir, KEY, schema).select(LINE_COLUMNS)
-
-
-def merge_all(lines: DataFrame) -> DataFrame:
-    """The same table from a bounded (batch) set of lines."""
-    row, rest = _winner(lines)
-    return lines.groupBy(*KEY).agg(row).select(*KEY, *[F.col(f"_row.{c}") for c in rest])
+    chosen = T.StructType([schema[c] for c in LINE_COLUMNS])
+    return current_lines(known_rows(spark, out_dir, chosen))

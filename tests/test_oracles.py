@@ -2,7 +2,7 @@
 
 import pytest
 
-from cadence.plans import cohorts, features, quality, rfm, rules
+from cadence.plans import cohorts, features, lines, quality, rfm, rules
 from tests.oracle import assert_same
 
 CASES = [
@@ -44,6 +44,8 @@ CASES = [
     ("customer_value_histogram", rfm.customer_value_histogram, rfm.CUSTOMER_VALUE_HISTOGRAM_SQL),
     ("cohort_retention", cohorts.cohort_retention, cohorts.COHORT_RETENTION_SQL),
     ("purchase_gaps", cohorts.purchase_gaps, cohorts.PURCHASE_GAPS_SQL),
+    ("clean_sales_lines_job", lines.clean_sales_lines_job, lines.CLEAN_SALES_LINES_SQL),
+    ("sales_revisions", lines.sales_revisions, lines.SALES_REVISIONS_SQL),
 ]
 
 
