@@ -1,22 +1,14 @@
 """Global order without a single-task sort.
 
-A window with no ``PARTITION BY`` runs in one task, which does not survive a
-large input. The helpers here assign positions and running totals in three
-distributed steps instead:
-
-1. approximate quantiles of the order key give bucket bounds (one small row
-   per group);
-2. each row gets the number of bounds below its key as its bucket, and the
-   weights are totalled per bucket (a map-side-combined aggregate);
-3. the bucket totals are turned into offsets (a few thousand rows at most) and
-   a window *within each bucket* adds the running total.
-
-Bucket membership depends only on the key, so the result does not depend on
-partitioning or on the order rows arrive in. Keys must be unique within a
-group for the result to be deterministic.
-
-Exact interpolated quantiles are built on top: values are first collapsed to
-(value, count) pairs, so a value shared by a third of all rows is one row.
+A window with no ``PARTITION BY`` runs in one task, which does not survive a large input.
+Running totals here have two levels instead. Rows are range-partitioned on the full order, so
+every partition holds one stretch of it. Each partition's totals, one small row, give the
+total before it, and a window inside the partition adds the rest. Bounds come from Spark's own
+range partitioner, totals stay a DataFrame, and neither groups nor rows have a limit.
+
+Exact quantiles first narrow the search. An approximate sketch has a known rank error, so it
+gives a short range of values that must hold the wanted ranks. Values outside all ranges are
+only counted, and running totals cover the few inside.
 """
 
 from __future__ import annotations
@@ -25,176 +17,96 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from cadence.session import cut_lineage
 from cadence.sources.warehouse import bounded_broadcast
 
-#: Groups handled by one call are few (features, labels, seasons); their
-#: bound and offset tables are broadcast behind this row check.
-MAX_SMALL_ROWS = 2_000_000
-
-
-def _default_buckets(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, 2 * parts)
+#: The sketch's ranks are off by at most one in so many.
+SKETCH_ACCURACY = 10_000
+#: Ranges reach ten times that error to both sides, which covers merged sketches and neighbouring ranks.
+RANGE_MARGIN = 10 / SKETCH_ACCURACY
+#: Groups of up to so many values are ranked whole; beyond, the margin spans 100 ranks or more.
+WHOLE_GROUP = 100_000
+#: Ranges (one row per group) sent to every executor; more are joined by a shuffle.
+MAX_SENT_GROUPS = 50_000
 
 
 def running_totals(df: DataFrame, order_col: str, weight_cols: Sequence[str],
                    group_cols: Sequence[str] = (), descending: bool = False,
-                   buckets: int | None = None, prefix: str = "before_") -> DataFrame:
+                   prefix: str = "before_", total_prefix: str | None = None) -> DataFrame:
     """Add ``<prefix><w>``: the sum of ``w`` over earlier rows of the same group.
 
-    See :func:`running_totals_and_sums`, which also returns each group's totals.
+    Rows are ordered by ``order_col`` (ascending, or descending when asked), which must be
+    unique within a group; "earlier" is strict, so the first row of a group gets 0. With
+    ``total_prefix``, ``<total_prefix><w>`` is the sum over the whole group. Rows whose group
+    is null are left out.
     """
-    return running_totals_and_sums(df, order_col, weight_cols, group_cols, descending,
-                                   buckets, prefix)[0]
-
-
-def running_totals_and_sums(df: DataFrame, order_col: str, weight_cols: Sequence[str],
-                            group_cols: Sequence[str] = (), descending: bool = False,
-                            buckets: int | None = None, prefix: str = "before_"
-                            ) -> tuple[DataFrame, dict[tuple, dict[str, int]]]:
-    """Running totals (as :func:`running_totals`) and ``{group key: {w: total}}``.
-
-    The group totals come from the per-bucket totals the offsets are built
-    from, so they cost no extra job.
-
-    Rows are ordered by ``order_col`` (ascending, or descending when asked).
-    "Earlier" is strict, so the first row of a group gets 0. ``order_col`` must
-    be numeric, and unique within a group. Weights must be integral.
-
-    Two small tables are materialized through the driver: the bucket bounds
-    (one row per group) and the per-bucket totals (groups × buckets rows);
-    the input is read three times, so callers pass a cached or cheap frame.
-    """
-    spark = df.sparkSession
     groups = list(group_cols)
-    n_buckets = buckets or _default_buckets(df)
-    key = F.col(order_col).cast("double")
-    if descending:
-        key = -key
-    keyed = df.withColumn("_key", key)
-    grid = [i / n_buckets for i in range(1, n_buckets)]
-    bound_rows = keyed.groupBy(*groups).agg(
-        F.percentile_approx("_key", grid, 10_000).alias("_bounds")).collect()
-    if len(bound_rows) > MAX_SMALL_ROWS:
-        raise ValueError("too many groups for running_totals; use a window per group")
-    group_schema = [keyed.schema[g] for g in groups]
-    bounds_schema = T.StructType(group_schema + [
-        T.StructField("_bounds", T.ArrayType(T.DoubleType()))])
-    bounds = spark.createDataFrame(
-        [(*[r[g] for g in groups], sorted(set(r["_bounds"] or []))) for r in bound_rows],
-        bounds_schema)
-    if groups:
-        tagged = keyed.join(F.broadcast(bounds), groups, "left")
-    else:
-        values = sorted(set(bound_rows[0]["_bounds"] or [])) if bound_rows else []
-        tagged = keyed.withColumn(
-            "_bounds", F.array(*[F.lit(float(v)) for v in values]) if values
-            else F.array().cast("array<double>"))
-    tagged = tagged.withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))
-    ).drop("_bounds")
-
-    per_bucket = tagged.groupBy(*groups, "_bucket").agg(
-        *[F.sum(F.col(w)).alias(f"_tot_{w}") for w in weight_cols]).collect()
-    per_bucket.sort(key=lambda r: (tuple(_sortable(r[g]) for g in groups), r["_bucket"]))
-    offset_rows, sums, running, current = [], {}, {}, None
-    for r in per_bucket:
-        gkey = tuple(r[g] for g in groups)
-        if gkey != current:
-            current, running = gkey, {w: 0 for w in weight_cols}
-            sums[gkey] = running
-        offset_rows.append((*gkey, r["_bucket"], *[running[w] for w in weight_cols]))
-        for w in weight_cols:
-            running[w] += r[f"_tot_{w}"] or 0
-    offsets_schema = T.StructType(group_schema + [T.StructField("_bucket", T.IntegerType())] + [
-        T.StructField(f"_off_{w}", T.LongType()) for w in weight_cols])
-    offsets = spark.createDataFrame(offset_rows, offsets_schema)
-
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    earlier_rows = (Window.partitionBy(*groups, "_bucket").orderBy(order)
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    out = tagged.join(F.broadcast(offsets), [*groups, "_bucket"])
-    for w in weight_cols:
-        out = out.withColumn(
-            f"{prefix}{w}",
-            F.col(f"_off_{w}") + F.coalesce(F.sum(F.col(w)).over(earlier_rows), F.lit(0)))
-    return out.drop("_key", "_bucket", *[f"_off_{w}" for w in weight_cols]), sums
-
-
-def _sortable(v):
-    return (v is None, v)
-
-
-def with_position(df: DataFrame, order_col: str, group_cols: Sequence[str] = (),
-                  position_col: str = "position", buckets: int | None = None) -> DataFrame:
-    """Add the 0-based position of each row in ``order_col`` order (per group)."""
-    ones = df.withColumn("_one", F.lit(1).cast("long"))
-    out = running_totals(ones, order_col, ["_one"], group_cols, buckets=buckets)
-    return out.withColumnRenamed("before__one", position_col).drop("_one")
-
-
-def value_histogram(df: DataFrame, value: Column | str, group_cols: Sequence[str] = ()
-                    ) -> DataFrame:
-    """(groups, value, rows) for non-null values; repeats collapse map-side."""
-    v = F.col(value) if isinstance(value, str) else value
-    return (df.select(*group_cols, v.cast("double").alias("value"))
-            .where(F.col("value").isNotNull())
-            .groupBy(*group_cols, "value").agg(F.count(F.lit(1)).alias("rows")))
+    # Range bounds are sampled anew whenever a plan runs, so the rows are kept with their stretch.
+    dealt = cut_lineage(df.repartitionByRange(*groups, order).withColumn("_stretch", F.spark_partition_id()))
+    sums = dealt.groupBy(*groups, "_stretch").agg(*[F.sum(w).alias(w) for w in weight_cols])
+    every = Window.partitionBy(*groups)
+    stretches_before = every.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    known = [F.coalesce(F.sum(w).over(stretches_before), F.lit(0)).alias(f"_off_{w}") for w in weight_cols]
+    if total_prefix is not None:
+        known += [F.sum(w).over(every).alias(f"{total_prefix}{w}") for w in weight_cols]
+    rows_before = (Window.partitionBy(*groups, "_stretch").orderBy(order)
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    joined = dealt.join(sums.select(*groups, "_stretch", *known), [*groups, "_stretch"])
+    return joined.withColumns({
+        f"{prefix}{w}": F.col(f"_off_{w}") + F.coalesce(F.sum(w).over(rows_before), F.lit(0)) for w in weight_cols
+    }).drop("_stretch", *[f"_off_{w}" for w in weight_cols])
+
+
+def with_position(df: DataFrame, order_col: str, position_col: str = "position") -> DataFrame:
+    """Add the 0-based position of each row in ``order_col`` order."""
+    return global_rank(df, [F.col(order_col).asc()], position_col).withColumn(position_col, F.col(position_col) - 1)
 
 
 def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
-                    names: Sequence[str], group_cols: Sequence[str] = (),
-                    buckets: int | None = None) -> DataFrame:
+                    names: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
     """Interpolated quantiles, as pandas' and DuckDB's ``linear`` method.
 
     For each probability ``p`` the value at 0-based position ``p·(n-1)`` among
     the sorted non-null values (repeats counted), interpolating between the
     two neighbouring ranks. Returns one row per group with ``n`` and one column
-    per name; a group without values is absent.
+    per name; a group without values is absent. The input is read twice; the result is kept.
     """
-    hist = value_histogram(df, value, group_cols).persist()
-    return quantiles_from_histogram(hist, probs, names, group_cols, buckets)
-
-
-def quantiles_from_histogram(hist: DataFrame, probs: Sequence[float], names: Sequence[str],
-                             group_cols: Sequence[str] = (), buckets: int | None = None
-                             ) -> DataFrame:
-    """Quantiles from a cached (groups, value, rows) histogram.
-
-    The histogram holds one row per distinct value, so a value shared by a
-    third of all rows is a single row. The result (one row per group) is
-    materialized, so later joins and counts do not recompute the pipeline.
-    """
-    spark = hist.sparkSession
     groups = list(group_cols)
-    ranked, sums = running_totals_and_sums(hist, "value", ["rows"], groups, buckets=buckets)
-    group_fields = [hist.schema[g] for g in groups]
-    if groups:
-        # One row per group, the same groups the bound table already holds.
-        totals = spark.createDataFrame(
-            [(*gkey, int(t["rows"])) for gkey, t in sums.items()],
-            T.StructType(group_fields + [T.StructField("n", T.LongType())]))
-        ranked = ranked.join(F.broadcast(totals), groups)
-    else:
-        n = int(sums[()]["rows"]) if () in sums else 0
-        ranked = ranked.withColumn("n", F.lit(n).cast("long"))
-    aggs = []
+    column = F.col(value) if isinstance(value, str) else value
+    values = df.select(*groups, column.cast("double").alias("value")).where(F.col("value").isNotNull())
+    ends = [min(max(p + side * RANGE_MARGIN, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    sketches = cut_lineage(values.groupBy(*groups).agg(
+        (F.count(F.lit(1)) <= WHOLE_GROUP).alias("_whole"),
+        F.percentile_approx("value", ends, SKETCH_ACCURACY).alias("_ends")))
+    ranges = bounded_broadcast(sketches, MAX_SENT_GROUPS)
+    near = values.join(ranges, groups) if groups else values.join(ranges)
+    v = F.col("value")
+    inside = F.col("_whole")
+    for i in range(len(probs)):
+        inside = inside | v.between(F.col("_ends")[2 * i], F.col("_ends")[2 * i + 1])
+    # A value outside is counted right behind the nearest end of a range below it.
+    at = F.when(inside, F.struct(v.alias("value"), F.lit(False).alias("outside"))).otherwise(F.struct(
+        F.array_max(F.filter("_ends", lambda end: end < v)).alias("value"), F.lit(True).alias("outside")))
+    counts = near.groupBy(*groups, at.alias("at")).agg(F.count(F.lit(1)).alias("rows"))
+    ranked = running_totals(counts, "at", ["rows"], groups, total_prefix="n_").withColumnRenamed("n_rows", "n")
+
+    start, end = F.col("before_rows"), F.col("before_rows") + F.col("rows")
+    aggs = [F.first("n").alias("n")]
     for p, name in zip(probs, names):
-        pos = F.lit(float(p)) * (F.col("n") - 1).cast("double")
-        lo, hi = F.floor(pos), F.ceil(pos)
-        start, end = F.col("before_rows"), F.col("before_rows") + F.col("rows")
-        aggs.append(F.max(F.when((start <= lo) & (lo < end), F.col("value"))).alias(f"_lo_{name}"))
-        aggs.append(F.max(F.when((start <= hi) & (hi < end), F.col("value"))).alias(f"_hi_{name}"))
-        aggs.append(F.first(pos - lo).alias(f"_frac_{name}"))
-    picked = ranked.groupBy(*groups).agg(F.first("n").alias("n"), *aggs).select(
-        *groups, "n", *[(F.col(f"_lo_{name}") + F.col(f"_frac_{name}") *
-                         (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name)
-                        for name in names]).collect()
-    schema = T.StructType(group_fields + [T.StructField("n", T.LongType())] +
-                          [T.StructField(name, T.DoubleType()) for name in names])
-    return spark.createDataFrame([tuple(r) for r in picked], schema)
+        position = F.lit(float(p)) * (F.col("n") - 1).cast("double")
+        for side, rank in (("lo", F.floor(position)), ("hi", F.ceil(position))):
+            aggs.append(F.max(F.when((start <= rank) & (rank < end), F.col("at"))).alias(f"_{side}_{name}"))
+        aggs.append(F.first(position - F.floor(position)).alias(f"_part_{name}"))
+
+    def found(side: str, name: str) -> Column:
+        at = F.col(f"_{side}_{name}")
+        return F.when(at["outside"], F.raise_error(F.lit("a quantile lies outside its sketched range"))).otherwise(at["value"])
+
+    return cut_lineage(ranked.groupBy(*groups).agg(*aggs).select(*groups, "n", *[
+        (found("lo", name) + F.col(f"_part_{name}") * (found("hi", name) - found("lo", name))).alias(name)
+        for name in names]))
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
@@ -207,8 +119,6 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     sees the same partitioning, and the per-partition row counts (one row per
     partition) become offsets. ``order`` must be a total order.
     """
-    from cadence.session import cut_lineage
-
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import half_even, money_sum
-from cadence.operators.ordering import quantiles_from_histogram, value_histogram
+from cadence.operators.ordering import exact_quantiles
+from cadence.session import cut_lineage
 from cadence.sources.warehouse import bounded_broadcast
 
 #: Columns checked for outliers at order-line grain.
@@ -59,16 +60,16 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str] = IQR_COLUMNS, k: float = 1.
     the distributed quantile helper rather than one in-memory sort. A column
     with no values keeps a row with null statistics and 0 outliers.
     """
-    hist = value_histogram(_long_values(df, cols), "value", ["column_name"]).persist()
-    quart = quantiles_from_histogram(hist, [0.25, 0.75], ["q1", "q3"], ["column_name"])
+    # Read three times from here on, so the join behind the rows runs once.
+    values = _long_values(cut_lineage(df.select(*cols)), cols)
+    quart = exact_quantiles(values, "value", [0.25, 0.75], ["q1", "q3"], ["column_name"])
     fences = quart.select(
         "column_name", "q1", "q3",
         (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lower"),
         (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("upper"))
     outside = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
-    counted = (hist.join(F.broadcast(fences), "column_name")
-               .groupBy("column_name")
-               .agg(F.sum(F.when(outside, F.col("rows")).otherwise(0)).alias("outliers")))
+    counted = (values.join(F.broadcast(fences), "column_name")  # one row per column
+               .groupBy("column_name").agg(F.count_if(outside).alias("outliers")))
     return (_column_list(df, cols)
             .join(fences, "column_name", "left")
             .join(counted, "column_name", "left")

@@ -47,7 +47,11 @@ def quantile_cuts(rfm: DataFrame, probs, names) -> dict[str, dict[str, float]]:
     """Exact interpolated quantiles of each RFM measure (a handful of scalars)."""
     long = rfm.select(*[F.col(m).cast("double").alias(m) for m in MEASURES]).unpivot(
         [], list(MEASURES), "measure", "value")
+    kept = rfm.is_cached
+    rfm.persist()
     rows = exact_quantiles(long, "value", probs, names, ["measure"]).collect()
+    if not kept:
+        rfm.unpersist()
     return {r["measure"]: {n: r[n] for n in names} for r in rows}
 
 

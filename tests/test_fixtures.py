@@ -167,17 +167,33 @@ def test_exact_quantiles_match_numpy_with_hot_values(spark):
     df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, values)],
                                "g int, v double")
     got = {r["g"]: (r["q1"], r["q2"], r["q3"]) for r in
-           exact_quantiles(df, "v", [0.1, 0.5, 0.9], ["q1", "q2", "q3"], ["g"],
-                           buckets=16).collect()}
+           exact_quantiles(df, "v", [0.1, 0.5, 0.9], ["q1", "q2", "q3"], ["g"]).collect()}
     for g in range(3):
         exp = np.quantile(values[groups == g], [0.1, 0.5, 0.9])
         assert np.allclose(got[g], exp, rtol=0, atol=1e-12)
 
 
+def test_quantiles_of_large_groups_come_from_narrow_ranges(spark, monkeypatch):
+    """A third of the values are equal; groups of every size are narrowed here."""
+    monkeypatch.setattr("cadence.operators.ordering.WHOLE_GROUP", 1000)
+    rng = np.random.default_rng(9)
+    values = np.concatenate([rng.exponential(size=40_000), np.full(20_000, 0.7)])
+    groups = np.where(np.arange(values.size) % 100 == 0, "small", "large")
+    df = spark.createDataFrame(list(zip(groups.tolist(), values.tolist())), "g string, v double").repartition(6)
+    probs = [0.0, 0.005, 0.25, 0.5, 0.9999, 1.0]
+    names = [f"q{i}" for i in range(len(probs))]
+    for r in exact_quantiles(df, "v", probs, names, ["g"]).collect():
+        assert r.n == (groups == r.g).sum()
+        assert np.allclose([r[n] for n in names], np.quantile(values[groups == r.g], probs), rtol=0, atol=1e-12)
+    one = exact_quantiles(df, "v", [0.5], ["median"]).collect()
+    assert len(one) == 1 and np.isclose(one[0]["median"], np.median(values), rtol=0, atol=1e-12)
+    assert exact_quantiles(df.where("false"), "v", [0.5], ["median"], ["g"]).count() == 0
+
+
 def test_positions_and_global_rank(spark):
     keys = list(range(0, 3000, 3))
     df = spark.createDataFrame([(k,) for k in reversed(keys)], "k long")
-    pos = {r["k"]: r["position"] for r in with_position(df, "k", buckets=16).collect()}
+    pos = {r["k"]: r["position"] for r in with_position(df, "k").collect()}
     assert [pos[k] for k in keys] == list(range(len(keys)))
     scores = spark.createDataFrame([(i, float(i % 4)) for i in range(200)],
                                    "customer_key long, p double")
