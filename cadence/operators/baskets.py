@@ -48,15 +48,22 @@ def seasonal_baskets(lines: DataFrame, item_col: str = "product_name") -> DataFr
 
 
 def basket_stats(lines: DataFrame, item_col: str = "product_name") -> DataFrame:
-    """Baskets, distinct items (any quantity) and lines per season, plus ``All``."""
-    seasoned = with_season(lines)
-    return (seasoned.rollup("season").agg(
-        F.count_distinct("order_id").alias("baskets"),
-        F.count_distinct(item_col).alias("items"),
-        F.count(F.lit(1)).alias("lines"))
-        .select(F.coalesce("season", F.lit("All")).alias("season"),
-                F.col("baskets").cast("long"), F.col("items").cast("long"),
-                F.col("lines").cast("long")))
+    """Baskets, distinct items (any quantity) and lines per season, plus ``All``.
+
+    Lines are first counted per season and order and per season and item, combined map-side;
+    all figures come from these two smaller tables.
+    """
+    seasoned = with_season(lines).withColumn("item", F.col(item_col))
+    orders = seasoned.groupBy("season", "order_id").agg(F.count(F.lit(1)).alias("lines"))
+    items = seasoned.where("item is not null").select("season", "item").distinct()
+    per_season = orders.groupBy("season").agg(F.count("order_id").alias("baskets"), F.sum("lines").alias("lines")).join(
+        items.groupBy("season").agg(F.count(F.lit(1)).alias("items")), "season", "left")
+    # An order with a return in another season counts once overall.
+    overall = orders.groupBy("order_id").agg(F.sum("lines").alias("lines")).agg(
+        F.count("order_id").alias("baskets"), F.sum("lines").alias("lines")).join(
+        items.select("item").distinct().agg(F.count(F.lit(1)).alias("items")))
+    return per_season.unionByName(overall.withColumn("season", F.lit("All"))).select(
+        "season", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("baskets", "items", "lines")])
 
 
 def _season_sizes(baskets: DataFrame) -> DataFrame:

@@ -142,25 +142,26 @@ def monthly_volume(df: DataFrame, date_col: str = "order_date",
         cv.alias("cv")).withColumn("uneven", F.coalesce(F.col("cv") > cv_limit, F.lit(False)))
 
 
-def customer_activity(df: DataFrame) -> DataFrame:
+def customer_activity(dim_customer: DataFrame, fact: DataFrame) -> DataFrame:
     """Per customer: first/last order day, lines, amount sum / mean / sample std.
 
     Money is summed exactly as decimal and rounded half-even to cents;
-    customers without lines get 0 lines and a 0 sum.
+    customers without lines get 0 lines and a 0 sum. Lines are summed per customer
+    before they meet the dimension, so only one row per customer is joined.
     """
-    amount = F.col("sales_amount")
-    agg = df.groupBy("customer_key").agg(
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
-        F.count("order_date").alias("lines"),
+    amount, day = F.col("sales_amount").cast("double"), F.to_date("order_date")
+    sums = fact.groupBy(F.col("customer_key").cast("long").alias("customer_key")).agg(
+        F.min(day).alias("first_order"),
+        F.max(day).alias("last_order"),
+        F.count(day).alias("lines"),
         money_sum(amount).alias("_sum"),
         F.count(amount).alias("_n"),
         F.stddev_samp(amount).alias("_std"))
+    agg = dim_customer.select(F.col("customer_key").cast("long").alias("customer_key")).join(sums, "customer_key", "left")
     # Both casts leave the quotient enough places to be rounded only once.
     mean = F.when(F.col("_n") > 0, F.col("_sum").cast("decimal(24,4)") / F.col("_n").cast("decimal(13,0)"))
     return agg.select(
-        F.col("customer_key").cast("long"), "first_order", "last_order",
-        F.col("lines").cast("long"),
+        "customer_key", "first_order", "last_order", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
         F.coalesce(half_even(F.col("_sum")), F.lit(0.0)).alias("amount_sum"),
         half_even(mean).alias("amount_mean"),
         half_even(F.col("_std")).alias("amount_std"))

@@ -59,7 +59,8 @@ def monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.customer_activity(customer_sales(spark, base_dir))
+    wh = Warehouse(spark, base_dir)
+    return quality.customer_activity(wh.customers, wh.sales)
 
 
 def activity_overview(spark: SparkSession, base_dir: str) -> DataFrame:
