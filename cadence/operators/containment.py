@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.columns import exact_ratio
+from cadence.functions.columns import SEASONS, exact_ratio
 from cadence.sources.warehouse import bounded_broadcast
 
 #: Given sets sent to every executor; more are joined by a shuffle.
@@ -44,6 +44,27 @@ def contained_counts(baskets: DataFrame, sets: DataFrame) -> DataFrame:
         "season", "given", F.coalesce("count", F.lit(0)).alias("count"))
 
 
+def seasonal_bundles(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """Frequent sets of two or more items with their share in all other seasons, and how clear the difference is.
+
+    ``itemsets`` comes from :func:`baskets.frequent_itemsets`. Sets are counted in other seasons even
+    where they are rare there. ``z_score`` is that of two pooled proportions.
+    """
+    bundles = itemsets.where("size >= 2").select("season", F.col("items").alias("given"), "count")
+    seasons = F.array(*map(F.lit, SEASONS))
+    elsewhere = contained_counts(baskets, bundles.select("given").distinct().withColumn("season", F.explode(seasons)))
+    sizes = F.broadcast(baskets.groupBy("season").agg(F.count(F.lit(1)).alias("n")))  # at most four rows
+    totals = sizes.agg(F.sum("n").alias("_all"))
+    counted = elsewhere.groupBy("given").agg(F.sum("count").alias("everywhere"))
+    found = bundles.join(counted, "given").join(sizes, "season").join(F.broadcast(totals))
+    n, m = F.col("n").cast("double"), (F.col("_all") - F.col("n")).cast("double")
+    s, o = F.col("count") / n, F.try_divide(F.col("everywhere") - F.col("count"), m)
+    p = F.col("everywhere") / F.col("_all")
+    spread = F.sqrt(p * (1 - p) * (1 / n + F.try_divide(F.lit(1.0), m)))
+    return found.select("season", F.col("given").alias("items"), s.alias("support"), o.alias("other_support"),
+                        F.try_divide(s, o).alias("ratio"), F.try_divide(s - o, spread).alias("z_score"))
+
+
 def recommendations(owned: DataFrame, rules: DataFrame, most: int = 3) -> DataFrame:
     """At most ``most`` products per customer that go with what they own.
 

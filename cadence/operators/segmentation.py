@@ -260,3 +260,19 @@ def segment_box_stats(segments: DataFrame, lifecycle: DataFrame) -> DataFrame:
         lifecycle.select("customer_key", "lifecycle_days"), "customer_key", "left")
     return (box_stats(measures, ["monetary", "lifecycle_days"], "segment")
             .withColumnsRenamed({"feature": "measure", "rows": "customers"}))
+
+
+def segment_migration(before: DataFrame, after: DataFrame, spent: DataFrame) -> DataFrame:
+    """Customers who moved between each pair of segments, and what they bought in between.
+
+    ``before`` and ``after`` hold ``customer_key, segment`` at two dates; customers new since then
+    come from segment -1. ``spent`` holds ``customer_key, amount`` between the dates.
+    """
+    moves = (after.select("customer_key", F.col("segment").alias("to_segment"))
+             .join(before.select("customer_key", F.col("segment").alias("from_segment")), "customer_key", "left")
+             .join(spent, "customer_key", "left")
+             .groupBy(F.coalesce("from_segment", F.lit(-1)).alias("from_segment"), "to_segment")
+             .agg(F.count(F.lit(1)).alias("customers"), F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("amount_between")))
+    start = Window.partitionBy("from_segment")
+    return moves.select("from_segment", "to_segment", "customers",
+                        (F.col("customers") / F.sum("customers").over(start)).alias("share"), "amount_between")

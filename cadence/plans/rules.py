@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import baskets as bk
-from cadence.operators import joins
-from cadence.session import checkpoint_dir
+from cadence.operators import containment, joins
+from cadence.session import checkpoint_dir, cut_lineage
 from cadence.sources.sinks import write_table
 from cadence.sources.warehouse import Warehouse
 
@@ -98,6 +98,12 @@ def subcategory_rules(spark: SparkSession, base_dir: str, min_support: float = b
     return bk.association_rules(bk.frequent_itemsets(baskets, min_support), min_confidence)
 
 
+def season_specific_bundles(spark: SparkSession, base_dir: str, min_support: float = bk.MIN_SUPPORT) -> DataFrame:
+    """Product bundles of each season with their share in the rest of the year."""
+    baskets = cut_lineage(seasonal_baskets(spark, base_dir))
+    return containment.seasonal_bundles(baskets, bk.frequent_itemsets(baskets, min_support))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # --------------------------------------------------------------------------
@@ -213,6 +219,16 @@ SELECT s.season, count(r.season) AS rules, avg(r.confidence) AS mean_confidence,
 FROM (SELECT unnest(['Winter', 'Spring', 'Summer', 'Autumn']) AS season) s
 LEFT JOIN rules r USING (season) GROUP BY s.season"""
 
+SEASON_SPECIFIC_BUNDLES_SQL = _WITH + """,
+c AS (SELECT f.season, f.items, b.season AS other, count(*) AS k
+      FROM freq f JOIN baskets b ON list_has_all(b.items, f.items) WHERE f.size >= 2 GROUP BY ALL),
+t AS (SELECT season, items, CAST(sum(k) FILTER (WHERE other = season) AS DOUBLE) AS a,
+             CAST(coalesce(sum(k) FILTER (WHERE other <> season), 0) AS DOUBLE) AS b FROM c GROUP BY ALL),
+r AS (SELECT t.*, CAST(n AS DOUBLE) AS n, CAST((SELECT sum(n) FROM nb) - n AS DOUBLE) AS m FROM t JOIN nb USING (season))
+SELECT season, items, a / n AS support, b / nullif(m, 0) AS other_support, a / n / nullif(b / nullif(m, 0), 0) AS ratio,
+       (a / n - b / m) / nullif(sqrt((a + b) / (n + m) * (1 - (a + b) / (n + m)) * (1 / n + 1 / m)), 0) AS z_score
+FROM r"""
+
 ITEM_CORRELATION_SQL = "WITH " + BASKET_CTES + """,
 universe AS (SELECT DISTINCT season, item FROM sl),
 nx AS (SELECT u.season, u.item, count(bi.order_id) AS n_x

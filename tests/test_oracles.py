@@ -39,6 +39,7 @@ CASES = [
     ("rule_edges", rules.rule_edges, rules.RULE_EDGES_SQL),
     ("seasonal_rule_summary", rules.seasonal_rule_summary, rules.SEASONAL_RULE_SUMMARY_SQL),
     ("item_correlation", rules.item_correlation, rules.ITEM_CORRELATION_SQL),
+    ("season_specific_bundles", rules.season_specific_bundles, rules.SEASON_SPECIFIC_BUNDLES_SQL),
     ("subcategory_rules", rules.subcategory_rules, rules.SUBCATEGORY_RULES_SQL),
     ("activity_overview", quality.activity_overview, quality.ACTIVITY_OVERVIEW_SQL),
     ("customer_value_histogram", rfm.customer_value_histogram, rfm.CUSTOMER_VALUE_HISTOGRAM_SQL),
