@@ -39,8 +39,10 @@ LEAF_BYTES = 256
 SHORT_BYTES = 40
 #: Texts of more code points are encoded in parts by several tasks.
 PART_CHARS = 65_536
-#: Bound on the stretches, and on the pieces of stretches, that a worker remembers.
-CACHED_STRETCHES = 500_000
+#: Bound on the stretches, and on the pieces of stretches, that a worker remembers. With at most
+#: ``CACHED_CHARS`` characters each they take about 50 MB, whatever the texts hold.
+CACHED_STRETCHES = 100_000
+CACHED_CHARS = 64
 
 
 def byte_names() -> dict[str, int]:
@@ -175,11 +177,11 @@ class _Stretches(dict):
             if ids is None:
                 tokens = self.bpe.unsplit(piece.encode())
                 ids = pack(f"<{len(tokens)}I", *tokens)
-                if len(piece) <= 64:
+                if len(piece) <= CACHED_CHARS:
                     self.pieces[piece] = ids
             out.append(ids)
         found = b"".join(out)
-        if len(stretch) <= 64:
+        if len(stretch) <= CACHED_CHARS:
             self[stretch] = found
         return found
 
@@ -255,7 +257,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = list(map(_loaded(name).encode, batch.column(1).to_pylist()))
+            ids = [_loaded(name).encode(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())],
                                              ["id", "ids"])
 
@@ -273,7 +275,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = list(map(_loaded(name).encode, batch.column("text").to_pylist()))
+            ids = [_loaded(name).encode(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(ids, pa.binary())],
                                              ["id", "key", "copies", "part", "inside", "ids"])
 
@@ -345,8 +347,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_loaded(name).decode(np.frombuffer(x or b"", "<u4"))
-                     for x in batch.column("ids").to_pylist()]
+            texts = [_loaded(name).decode(np.frombuffer(ids.as_py() or b"", "<u4")) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "text"])
     return encoded.drop("text").mapInArrow(run, schema)
