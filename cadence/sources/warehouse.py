@@ -212,13 +212,15 @@ def load_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
               partition_column: str | None = None, lower_bound: int | None = None,
-              upper_bound: int | None = None, num_partitions: int = 1) -> DataFrame:
+              upper_bound: int | None = None, num_partitions: int = 1,
+              required: dict[str, str] | None = None) -> DataFrame:
     """Read a warehouse table over JDBC, split into parallel range reads.
 
     ``table`` may be a table name or a parenthesised query with an alias. With
     ``partition_column`` and bounds, Spark issues ``num_partitions`` range
     queries in parallel instead of pulling the whole result through one
-    connection.
+    connection. ``required`` names columns that the table must have, with
+    their type family (see :func:`require_columns`).
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for key, value in properties.items():
@@ -228,4 +230,6 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
                   .option("lowerBound", str(lower_bound))
                   .option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions)))
-    return reader.load()
+    table_rows = reader.load()
+    require_columns(table_rows, required or {}, table)
+    return table_rows

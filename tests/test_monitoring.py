@@ -103,3 +103,20 @@ def test_backtest_judges_later_cutoffs_only(spark, medium_dir, tmp_path):
         assert rows.auc.max() > 0.6
     levels = spark.read.option("header", True).option("inferSchema", True).csv(f"{tmp_path}/risk_levels")
     assert levels.agg(F.sum("customers")).first()[0] == found.customers.sum()
+
+
+def test_reasons_add_up_to_the_score(spark, medium_dir, tmp_path):
+    rows = monitoring.churn_reasons_job(spark, medium_dir, str(tmp_path)).toPandas()
+    assert not set(rows.feature) & set(monitoring.COPIED_FEATURES) and not rows.duplicated(["customer_key", "feature"]).any()
+    by_customer = rows.groupby("customer_key")
+    odds = by_customer.contribution.sum() + rows.base.iloc[0]
+    assert rows.base.nunique() == 1 and np.allclose(by_customer.churn_probability.first(), 1 / (1 + np.exp(-odds)), atol=1e-12)
+    assert (rows.contribution[rows.value.isna()] == 0).all()
+    ordered = rows.sort_values(["customer_key", "contribution", "feature"], ascending=[True, False, True])
+    assert (ordered["rank"] == ordered.groupby("customer_key").cumcount() + 1).all()
+    for _, own in rows.dropna(subset="value").groupby("feature"):  # one linear function of the value
+        if own.value.nunique() > 1:
+            line = np.polyfit(own.value, own.contribution, 1)
+            assert np.allclose(np.polyval(line, own.value), own.contribution, atol=1e-6)
+    listed = spark.read.option("header", True).csv(f"{tmp_path}/reasons").count()
+    assert listed == 3 * (by_customer.churn_probability.first() >= 0.7).sum()
