@@ -120,7 +120,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
 
     ``is_query`` marks the rows to search for; every other row of ``vectors`` is a candidate.
     ``score`` is the inner product in double precision; equal scores go by the smaller id. Vectors that
-    are null, zero, of another length than the longest, or hold a null or non-finite value take
+    are null, zero, of another length than most (the longer of equally frequent ones), or hold a null or non-finite value take
     no part. Rows with the same id are not neighbours of each other and fill one place.
     """
     plain = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"),
@@ -128,8 +128,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = plain.where(F.col("id").isNotNull() & fine).withColumn("_norm", norm).where("_norm > 0")
-    width, longest, shortest = usable.agg(F.max(F.size("vector")), F.max("_norm"), F.min("_norm")).first()
-    usable = usable.where(F.size("vector") == (width or 0)).drop("_norm")
+    common = usable.groupBy(F.size("vector").alias("width")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("_norm").alias("longest"), F.min("_norm").alias("shortest")).orderBy(
+        F.desc("rows"), F.desc("width")).first()
+    width, _, longest, shortest = common or (0, 0, None, None)
+    usable = usable.where(F.size("vector") == width).drop("_norm")
     longest = longest or 1.0
     level = (shortest or longest) >= longest * (1 - 1e-6)
     schema = f"id long, vector {usable.schema['vector'].dataType.simpleString()}, buckets array<int>"
