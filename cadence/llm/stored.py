@@ -16,5 +16,5 @@ def stored(df: DataFrame) -> DataFrame:
     partitions with a known size, and a lost executor costs no recomputation.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
