@@ -132,27 +132,33 @@ class PageTree(HTMLParser):
 
 @dataclass
 class PageModel:
-    """Log-odds of each look for content, and how likely a child of either kind is content."""
+    """Log-odds of each look for content, and how likely a child of either kind of parent is content.
+
+    Elements and runs of text have shares of their own: an article may hold an element that is none of its
+    text, but the text right in an element is nearly always what the element is.
+    """
 
     looks: dict[str, float] = field(default_factory=dict)
-    under_content: float = 0.95
-    under_other: float = 0.05
+    under_content: tuple[float, float] = (0.95, 0.99)
+    under_other: tuple[float, float] = (0.05, 0.01)
 
     def marginals(self, tree: PageTree) -> list[float]:
         """Probability of content for each node, given the whole page."""
-        parents, a, b = tree.parents, self.under_content, self.under_other
-        n = len(parents)
+        parents, n = tree.parents, len(tree.parents)
+        shares = [(self.under_content[text is not None], self.under_other[text is not None]) for text in tree.texts]
         below = [self.looks.get(look, 0.0) for look in tree.looks]
         message = [0.0] * n
         for i in range(n - 1, 0, -1):
             odds = exp(max(-60.0, min(60.0, below[i])))
+            a, b = shares[i]
             message[i] = log((1 - a + a * odds) / (1 - b + b * odds))
             below[parents[i]] += message[i]
         belief = [0.0] * n
-        belief[0] = below[0] + log(b / (1 - b))
+        belief[0] = below[0] + log(self.under_other[0] / (1 - self.under_other[0]))
         for i in range(1, n):
             rest = max(-60.0, min(60.0, belief[parents[i]] - message[i]))
             parent = 1 / (1 + exp(-rest))
+            a, b = shares[i]
             prior = a * parent + b * (1 - parent)
             belief[i] = below[i] + log(prior / (1 - prior))
         return [1 / (1 + exp(-max(-60.0, min(60.0, x)))) for x in belief]
@@ -173,22 +179,23 @@ def train(pages: Iterable[str]) -> PageModel:
             label = tree.labels[i]
             looks[label][tree.looks[i]] += 1
             kinds[label] += 1
-            children[tree.labels[tree.parents[i]], label] += 1
+            children[tree.labels[tree.parents[i]], tree.texts[i] is not None, label] += 1
     seen = set(looks[0]) | set(looks[1])
     score = {look: log((looks[1][look] + 0.5) / (kinds[1] + 0.5 * len(seen)))
              - log((looks[0][look] + 0.5) / (kinds[0] + 0.5 * len(seen))) for look in seen}
-    share = [(children[k, 1] + 1) / (children[k, 0] + children[k, 1] + 2) for k in (0, 1)]
-    return PageModel(score, share[1], share[0])
+    other, content = (tuple((children[k, text, 1] + 1) / (children[k, text, 0] + children[k, text, 1] + 2)
+                            for text in (False, True)) for k in (0, 1))
+    return PageModel(score, content, other)
 
 
-def labelled_pages(count: int = 400, seed: int = 3) -> Iterator[str]:
+def labelled_pages(count: int = 2000, seed: int = 3) -> Iterator[str]:
     """Labelled pages made up by rule: common layouts around articles of any length."""
     rng = random.Random(seed)
     pick = rng.choice
+    known = ["".join(rng.choices("aeinorst", k=rng.randint(2, 8))) for _ in range(2000)]
 
     def words(low: int, high: int) -> str:
-        return " ".join("".join(pick("aeinorst") for _ in range(rng.randint(2, 8)))
-                        for _ in range(rng.randint(low, high)))
+        return " ".join(rng.choices(known, k=rng.randint(low, high)))
 
     def links(n: int) -> str:
         return "<ul>" + "".join(f'<li><a href="/">{words(1, 3)}</a></li>' for _ in range(n)) + "</ul>"
@@ -199,7 +206,11 @@ def labelled_pages(count: int = 400, seed: int = 3) -> Iterator[str]:
     def extra() -> str:
         return pick([
             lambda: aside("div", ["ad", "advert", "ad-banner", "sponsored"], words(3, 40)),
-            lambda: aside("aside", ["", "sidebar", "widget"], f"<h3>{words(1, 4)}</h3>{links(rng.randint(2, 8))}"),
+            lambda: aside("aside", ["", "sidebar", "widget"], pick([
+                words(5, 40), f"<p>{words(5, 40)}</p>", f"<h3>{words(1, 4)}</h3>{links(rng.randint(2, 8))}"])),
+            lambda: aside("footer", ["", "footer"], pick([words(3, 40), f"<p>{words(3, 40)}</p>"])),
+            lambda: aside("nav", ["", "menu"], links(rng.randint(2, 9))),
+            lambda: aside("div", ["comment", "comments", "reply"], f"<p>{words(2, 60)}</p>"),
             lambda: aside("div", ["cookie-notice", "notice", "newsletter", "consent"], f"<p>{words(5, 40)}</p><button>{words(1, 2)}</button>"),
             lambda: aside("form", ["", "search", "login"], f"<label>{words(1, 3)}</label><button>{words(1, 2)}</button>"),
             lambda: aside("div", ["share", "social", "related", "tags"], links(rng.randint(2, 6))),
@@ -211,7 +222,7 @@ def labelled_pages(count: int = 400, seed: int = 3) -> Iterator[str]:
                                          "<figure><figcaption>{}</figcaption></figure>", "<div>{}</div>"])
                 .replace("*", "".join(f"<li>{words(1, 20)}</li>" for _ in range(rng.randint(2, 9))))
                 .format(words(*pick([(1, 5), (5, 30), (30, 120)]))) for _ in range(rng.randint(1, 25))]
-        if rng.random() < 0.4:
+        for _ in range(pick([0, 0, 1, 2])):
             body.insert(rng.randrange(len(body) + 1), extra())
         title = pick(["<h1>{}</h1>", "<header><h1>{}</h1></header>"]).format(words(2, 14))
         tag, name = pick([("article", ""), ("article", "post"), ("main", ""), ("div", "content"),
