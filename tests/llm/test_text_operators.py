@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -68,6 +69,17 @@ def test_near_duplicates_in_branching_nodes(spark, monkeypatch):
     assert_equal_to_all_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
 
 
+def test_compared_entries_come_in_whole_cells():
+    """Rows of one cell stay together, however the batches cut them."""
+    cell = np.repeat([3, 5, 9], [4, 7, 2])
+    column = [pa.array(cell), *(pa.array(np.arange(13)) for _ in range(4)), near_duplicates._bytes(np.zeros((13, 64)))]
+    whole = pa.RecordBatch.from_arrays(column, list("abcdef"))
+    found = [(rows[0][a:b].tolist(), rows[2][a:b].tolist())
+             for rows, cuts in near_duplicates._whole_cells(whole.slice(k, 3) for k in range(0, 13, 3))
+             for a, b in zip(cuts[:-1], cuts[1:])]
+    assert found == [([3] * 4, [*range(4)]), ([5] * 7, [*range(4, 11)]), ([9] * 2, [11, 12])]
+
+
 def test_repeated_passage_is_found_and_cut(docs):
     spans = repeated_passages.repeated_passages(docs).where("doc_id = 4").collect()
     assert [(s.first_word, s.end_word, s.other_id, s.other_first_word) for s in spans] == [(0, 60, 3, 80)]
@@ -188,6 +200,14 @@ def test_chat_spans_and_rewriting_templates():
     assert chat.render([dict(t) for t in turns[:3]], last_only)[1][1].rewrites
 
 
+def test_templates_may_look_back_to_any_turn():
+    # Made-up turns; the template numbers them from the end, so each new turn rewrites all others.
+    turns = [{"role": "user", "text": f"turn {i}"} for i in range(200)]
+    numbered = lambda m: "".join(f"{len(m) - i}: {t['text']}\n" for i, t in enumerate(m))
+    text, spans = chat.render(turns, numbered)
+    assert text == numbered(turns) and all(s.rewrites for s in spans[1:])
+
+
 def test_nearest_vectors_rank_ties_and_skip_odd_rows(spark):
     rows = [(i, [float(i % 7), 1.0 + i % 3, -float(i)]) for i in range(40)]
     odd = [(100, None), (120, [0.0, 0.0, 0.0]), (140, [float("nan"), 1.0, 1.0]), (160, [1.0, None, 1.0])]
