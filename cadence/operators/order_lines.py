@@ -40,8 +40,11 @@ def current_lines(lines: DataFrame) -> DataFrame:
 
 
 def counted_lines(lines: DataFrame) -> DataFrame:
-    """:func:`current_lines` with ``versions`` (different rows of the line) and ``repeats`` (further copies)."""
-    different = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    """:func:`current_lines` with ``versions`` (different rows of the line) and ``repeats`` (further copies).
+
+    Rows are dealt by line first, so that copies and versions are both found in one shuffle.
+    """
+    different = lines.repartition(*KEY).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (different.groupBy(*KEY).agg(_winner(), F.count(F.lit(1)).alias("versions"), F.sum("_copies").alias("_rows"))
             .select(*_columns(), "versions", (F.col("_rows") - F.col("versions")).alias("repeats")))
 

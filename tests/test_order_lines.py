@@ -21,6 +21,11 @@ def test_row_order_changes_nothing(spark, odd_dir):
     assert counted.agg(F.sum(F.col("versions") + F.col("repeats"))).first()[0] == fact.count()
 
 
+def test_lines_are_counted_in_one_shuffle(spark, capsys):
+    ol.counted_lines(spark.range(5).select(*[F.col("id").alias(c) for c in ol.LINE_COLUMNS])).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_merged_stream_survives_restarts(spark, odd_dir, tmp_path):
     """Many small batches in reverse load order, merged into a base table every second batch."""
     fact = Warehouse(spark, odd_dir).sales.where("sales_order_line_number = 1")
